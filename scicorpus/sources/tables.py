@@ -19,9 +19,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1):
-    """The same table as an append-only file stream of its folder, one file a trigger."""
+    """The same table as an append-only file stream, ``max_files_per_trigger`` files a batch.
+
+    A table stored as a folder of Parquet files is streamed file by file; a table stored
+    as a single file is streamed from its parent folder with a name filter.
+    """
+    path = table_path(root, name)
     schema = read_table(spark, root, name).schema
-    return (spark.readStream.format("parquet").schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .load(root.rstrip("/")))
+    reader = (spark.readStream.format("parquet").schema(schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(root.rstrip("/"))
