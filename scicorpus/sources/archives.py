@@ -115,7 +115,7 @@ def _tar_members(paths: pd.Series):
     for path in paths:
         fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
         name = path.rsplit("/", 1)[-1]
-        with fs.open_input_stream(inner) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
+        with fs.open_input_stream(inner, compression=None) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
             for position, info in enumerate(tar):
                 if not info.isfile():
                     continue
