@@ -43,11 +43,6 @@ def batch_of_archive(archive: Column, snapshot: str = SNAPSHOT) -> Column:
     return F.regexp_extract(archive, pattern, 1)
 
 
-def _batch_map(spark: SparkSession, start: int, end: int, snapshot: str, name_fn) -> DataFrame:
-    rows = [(name_fn(b, snapshot), b) for b in batch_names(start, end)]
-    return spark.createDataFrame(rows, "name string, batch string")
-
-
 def select_archives(members: DataFrame, start: int = 0, end: int = 10,
                     snapshot: str = SNAPSHOT) -> DataFrame:
     """Distinct baseline archive names of the batch range, with their batch."""

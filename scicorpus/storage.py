@@ -82,8 +82,8 @@ def publish_single_files(spark: SparkSession, staging: str, target: str,
     """Move the single part file of each ``staging/<sub>`` folder to ``target/<name>``.
 
     ``renames`` maps a partition sub-folder (for example ``batch=X/shard=3``) to the final
-    file name.  Only metadata moves; the data was written by the executors.  A file of
-    the same name in ``target`` is replaced, so a rerun gives the same files.
+    file name.  Only metadata moves; the data was written by the executors.  The
+    sub-folders were just rewritten by an overwrite, so the names are free.
     """
     fs, _, jvm = _fs(spark, target)
     Path = jvm.org.apache.hadoop.fs.Path
@@ -95,7 +95,5 @@ def publish_single_files(spark: SparkSession, staging: str, target: str,
         if len(parts) != 1:
             raise RuntimeError(f"expected one data file in {staging}/{sub}, found {len(parts)}")
         dest = Path(f"{target}/{name}")
-        if fs.exists(dest):
-            fs.delete(dest, False)
         if not fs.rename(parts[0], dest):
             raise RuntimeError(f"could not move {parts[0]} to {dest}")
