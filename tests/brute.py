@@ -116,3 +116,48 @@ def greedy(texts):
 
 def json_fields(line: str) -> dict:
     return json.loads(line)
+
+
+def readable_text(xml: str):
+    """Readable rendering of a decoded article with a DOM walk (None if not well-formed)."""
+    from xml.dom import minidom
+    from xml.parsers.expat import ExpatError
+
+    try:
+        doc = minidom.parseString(xml.encode("utf-8"))
+    except ExpatError:
+        return None
+    wrap = {"p": (" ", ""), "bold": (" ", ""), "sec": (" ", "\n"), "title": (" ", "\n")}
+    drop = {"xref", "fig", "table-wrap", "inline-formula", "disp-formula"}
+
+    def render(node):
+        out = []
+        for child in node.childNodes:
+            if child.nodeType in (child.TEXT_NODE, child.CDATA_SECTION_NODE):
+                out.append(child.data)
+            elif child.nodeType == child.ELEMENT_NODE:
+                name = child.tagName if child.namespaceURI is None else None
+                if name in drop:
+                    continue
+                pre, post = wrap.get(name, ("", ""))
+                out.append(pre + render(child) + post)
+        return "".join(out)
+
+    def plain(el, name):
+        return el.nodeType == el.ELEMENT_NODE and el.namespaceURI is None and el.tagName == name
+
+    root = doc.documentElement
+    abstracts, bodies = [], []
+    stack = [root]
+    while stack:
+        el = stack.pop()
+        parent = el.parentNode
+        if plain(el, "abstract") and parent is not None and plain(parent, "article-meta") \
+                and parent.parentNode is not None and plain(parent.parentNode, "front"):
+            abstracts.append(el)
+        if plain(el, "body") and el is not root:
+            bodies.append(el)
+        stack.extend(c for c in reversed(el.childNodes) if c.nodeType == c.ELEMENT_NODE)
+    a = leading_fragment_trim(bracket_scrub(" ".join(render(e) for e in abstracts)))
+    b = leading_fragment_trim(bracket_scrub(" ".join(render(e) for e in bodies)))
+    return (a + " " + b).strip()
