@@ -153,6 +153,28 @@ def _records_job(name: str, spark: SparkSession, tables: str, start: int, end: i
     return run, outcome
 
 
+def reject_report_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10) -> DataFrame:
+    """Per batch and outcome, the licensed manifest lines the readable build does not publish.
+
+    Outcomes: ``missing_file``, ``empty_file``, ``error``, ``no_content`` and
+    ``superseded`` (a later line with the same output name won).  Shows what the corpus
+    silently loses and why.
+    """
+    run = JobRun(spark, "reject_report")
+    outcome = extract_records(read_table(spark, tables, "oa_file_lists"), read_table(spark, tables, "oa_members"),
+                              start, end, True, True)
+    outcome = outcome.withColumn("name", S.output_name("member"))
+    winners = (outcome.where(F.col("status") == "ok").groupBy("batch", "name")
+               .agg(F.max("seq").alias("_win")))
+    labelled = (outcome.join(winners, ["batch", "name"], "left")
+                .withColumn("outcome", F.when((F.col("status") == "ok") & (F.col("seq") != F.col("_win")),
+                                              F.lit("superseded")).otherwise(F.col("status")))
+                .where(F.col("outcome") != "ok"))
+    report = labelled.groupBy("batch", "outcome").agg(F.count(F.lit(1)).alias("lines"),
+                                                      F.count_distinct("member").alias("members"))
+    return run.finish(report)
+
+
 def _read_records(spark: SparkSession, run: JobRun, start: int, end: int) -> DataFrame:
     names = batch_names(start, end)
     records = spark.read.parquet(run.path("records"))

@@ -145,3 +145,23 @@ def read_tar_archives(spark: SparkSession, paths: list[str], batch_rows: int = 2
 
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     return listing.repartition(max(1, len(paths))).mapInPandas(expand, schema)
+
+
+def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loose XML files below ``folder`` as (member, xml), each file read whole.
+
+    ``member`` is the path relative to ``folder``.  Spark's text source skips zero-byte
+    files, so an empty file reads as absent (a manifest lookup reports it missing).
+    Text is decoded as UTF-8; CR LF and lone CR become LF as in ``decoded_text``.
+    """
+    base = folder.rstrip("/")
+    raw = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    member = F.regexp_replace(path, r"^.*?" + _escape_regex(base.split("://")[-1]) + "/", "")
+    return raw.select(member.alias("member"), F.regexp_replace(F.col("value"), "\r\n?", "\n").alias("xml"))
+
+
+def _escape_regex(text: str) -> str:
+    import re
+
+    return re.escape(text)
