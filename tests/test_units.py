@@ -128,6 +128,34 @@ def test_greedy_dedup_random_blocks_match_sequential(spark, tmp_path):
             assert got[(block, p)] == dup
 
 
+def test_greedy_flags_in_successive_parts_match_sequential(spark, tmp_path):
+    """Rows fed in three consecutive parts, each checked against the openings kept so far."""
+    rng = random.Random(23)
+    base = ["the cell grew fast", "a protein bound", "mice were fed", "xyz", ""]
+    rows = []
+    for i in range(300):
+        t = rng.choice(base)
+        t = "".join(c if rng.random() > 0.3 else rng.choice("abcxyz ") for c in t)
+        # block "h" is hot: it holds most rows, so it spans many tiles on both sides
+        rows.append(("h" if rng.random() < 0.7 else rng.choice(["p", "q"]), i,
+                     t if rng.random() > 0.05 else None))
+    got = {}
+    kept = None
+    for n, (lo, hi) in enumerate([(0, 90), (90, 200), (200, 300)]):
+        part = spark.createDataFrame([r for r in rows if lo <= r[1] < hi], "block string, pos long, text string")
+        flags, new_kept = D.greedy_flags_after(part, kept, "block", "pos", "text", str(tmp_path / f"d{n}"),
+                                               tile_rows=8)
+        got.update({(r["_b"], r["_o"]): r["is_duplicate"] for r in flags.collect()})
+        new_kept = new_kept.select("_b", "_null", "_p")
+        kept = new_kept if kept is None else kept.unionByName(new_kept)
+        kept = spark.createDataFrame(kept.collect(), "_b string, _null boolean, _p string")
+    assert len(got) == len(rows)
+    for block in "hpq":
+        items = sorted((p, t) for b, p, t in rows if b == block)
+        for (p, _), dup in zip(items, brute.greedy([t for _, t in items])):
+            assert got[(block, p)] == dup, (block, p)
+
+
 def test_equal_texts_in_two_blocks_are_both_kept(spark, tmp_path):
     df = spark.createDataFrame([("a", 0, "same"), ("b", 1, "same")], "block string, pos long, text string")
     out = D.greedy_dedup(df, "block", "pos", "text", str(tmp_path / "d"))
