@@ -63,7 +63,8 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str
 
 _SUMMARY_SCHEMA = ("g string, pid int, lo double, hi double, affine boolean, "
                    "end_total double, resets long")
-_START_SCHEMA = "g string, pid int, start_total double, shard_offset long"
+_START_SCHEMA = ("g string, pid int, start_total double, shard_offset long, "
+                 "end_total double, end_shard long")
 
 
 def _segment_summary(sizes: np.ndarray, cap: float):
@@ -111,6 +112,20 @@ def next_fit_shards(df: DataFrame, group_col: str, order_cols: list[str], size_c
     equality fits and an oversized first record leaves shard 0 empty); records are never
     split.  Exact for any cap.
     """
+    packed, _ = next_fit_shards_from(df, group_col, order_cols, size_col, cap, out_col, scratch)
+    return packed
+
+
+def next_fit_shards_from(df: DataFrame, group_col: str, order_cols: list[str], size_col: str,
+                         cap: int, out_col: str, scratch: str,
+                         start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Next-fit packing that continues from a given state per group.
+
+    ``start`` has ``(g, total, shard)`` per group (``g`` the group value as a string):
+    the byte total of the open shard and its number when earlier rows of the group were
+    packed; groups without a row start at (0, 0).  Returns the packed rows and the end
+    state ``(g, total, shard)`` of every group present in ``df``.
+    """
     cap = float(cap)
     tmp = _ranged(df.withColumn("_g", F.col(group_col).cast("string")), ["_g"] + list(order_cols),
                   scratch + "/ranged")
@@ -126,10 +141,16 @@ def next_fit_shards(df: DataFrame, group_col: str, order_cols: list[str], size_c
         return out
 
     summaries = narrow.groupBy("g", "pid").applyInPandas(summarize, _SUMMARY_SCHEMA)
+    if start is None:
+        start = df.sparkSession.createDataFrame([], "g string, total double, shard long")
+    summaries = summaries.join(
+        start.select("g", F.col("total").cast("double").alias("_t0"), F.col("shard").cast("long").alias("_s0")),
+        "g", "left")
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        total, offset = 0.0, 0
+        total = float(pdf["_t0"].iat[0]) if pd.notna(pdf["_t0"].iat[0]) else 0.0
+        offset = int(pdf["_s0"].iat[0]) if pd.notna(pdf["_s0"].iat[0]) else 0
         for pid, seg in pdf.groupby("pid", sort=True):
             rows.append((pdf["g"].iat[0], int(pid), total, offset))
             hit = seg[(seg["lo"] < total) & (total <= seg["hi"])]
@@ -139,10 +160,14 @@ def next_fit_shards(df: DataFrame, group_col: str, order_cols: list[str], size_c
             else:
                 total = float(piece["end_total"])
                 offset += int(piece["resets"])
-        return pd.DataFrame(rows, columns=["g", "pid", "start_total", "shard_offset"])
+        out = pd.DataFrame(rows, columns=["g", "pid", "start_total", "shard_offset"])
+        out["end_total"] = total
+        out["end_shard"] = offset
+        return out
 
     starts = summaries.groupBy("g").applyInPandas(compose, _START_SCHEMA)
     starts = materialize(starts, scratch + "/starts")
+    ends = starts.groupBy("g").agg(F.first("end_total").alias("total"), F.first("end_shard").alias("shard"))
 
     def assign(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("mid")
@@ -158,8 +183,8 @@ def next_fit_shards(df: DataFrame, group_col: str, order_cols: list[str], size_c
         return pd.DataFrame({"pid": pdf["pid"].to_numpy(), "mid": pdf["mid"].to_numpy(),
                              "_nf_shard": out})
 
-    assigned = (narrow.join(starts, ["g", "pid"])
+    assigned = (narrow.join(starts.select("g", "pid", "start_total", "shard_offset"), ["g", "pid"])
                 .groupBy("g", "pid").applyInPandas(assign, "pid int, mid long, _nf_shard long"))
     out = (tmp.join(assigned.withColumnRenamed("pid", PID).withColumnRenamed("mid", MID), [PID, MID])
            .withColumn(out_col, F.col("_nf_shard").cast("int")))
-    return out.drop(PID, MID, "_nf_shard", "_g")
+    return out.drop(PID, MID, "_nf_shard", "_g"), ends

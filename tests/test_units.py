@@ -14,7 +14,7 @@ from scicorpus.functions.jsonl import classify_line, encode_text_line
 from scicorpus.functions.levenshtein import PrefixBank, levenshtein
 from scicorpus.operators import dedup as D
 from scicorpus.operators import extraction as X
-from scicorpus.operators.ordering import dense_rank_within, next_fit_shards
+from scicorpus.operators.ordering import dense_rank_within, next_fit_shards, next_fit_shards_from
 
 
 def _apply(spark, fn, values):
@@ -182,6 +182,28 @@ def test_next_fit_is_exact_across_many_segments(spark, tmp_path, cap):
             assert got[(g, o)] == shard
 
 
+def test_next_fit_continues_from_a_carried_state(spark, tmp_path):
+    """Packing in three consecutive parts, each from the end state of the previous one."""
+    cap = 700
+    rng = random.Random(5)
+    rows = [(g, i, rng.choice([rng.randint(1, 90), rng.randint(1, 500), cap + 3]))
+            for g in ["g1", "g2"] for i in range(300)]
+    got, state = {}, None
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        for n, (lo, hi) in enumerate([(0, 40), (40, 41), (41, 300)]):
+            part = spark.createDataFrame([r for r in rows if lo <= r[1] < hi], "g string, o long, size long")
+            packed, ends = next_fit_shards_from(part, "g", ["o"], "size", cap, "shard", str(tmp_path / f"nf{n}"),
+                                                state)
+            got.update({(r["g"], r["o"]): r["shard"] for r in packed.collect()})
+            state = spark.createDataFrame(ends.collect(), "g string, total double, shard long")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in ["g1", "g2"]:
+        items = sorted((o, s) for gg, o, s in rows if gg == g)
+        assert [got[(g, o)] for o, _ in items] == brute.next_fit([s for _, s in items], cap)
+
+
 def test_next_fit_fixtures(spark, tmp_path):
     cases = [(100, [50, 50, 13], [0, 0, 1]), (100, [60, 60, 60], [0, 1, 2]), (100, [150, 20], [1, 2])]
     for k, (cap, sizes, want) in enumerate(cases):
