@@ -39,24 +39,34 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Deployments that install the package on every node do not need this; for a plain
-    checkout the package is zipped and added with ``addPyFile``.
+    checkout the package is zipped in memory, written below the job output root (shared
+    storage on a cluster) and added with ``addPyFile``.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
+    from .storage import output_root
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="scicorpus-lib-")
-    archive = os.path.join(folder, "scicorpus.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("scicorpus", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{output_root(spark)}/_lib/{app}/scicorpus.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
