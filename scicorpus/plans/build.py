@@ -25,7 +25,7 @@ from ..functions.jsonl import encode_text_line_udf
 from ..operators import extraction as X
 from ..operators import selection as S
 from ..operators.ordering import dense_rank_within, next_fit_shards
-from ..operators.sharding import DEFAULT_CAP, write_jsonl_shards
+from ..operators.sharding import DEFAULT_CAP, check_shard_files, write_jsonl_shards
 from ..sources import archives as A
 from ..sources import manifests as M
 from ..sources.archives import batch_names
@@ -287,3 +287,23 @@ def resume_corpus_build_job(spark: SparkSession, tables: str, stop_after: int =
     run.cleanup()
     return read_built(spark, run.out, start, end)
 
+
+
+def check_built_shards(spark: SparkSession, out: str, scratch: str) -> DataFrame:
+    """Compare the shard files of a build output folder with the placement it recorded."""
+    placed = spark.read.parquet(f"{out}/placed").select("batch", "new_shard", "pos", "line")
+    return check_shard_files(placed, f"{out}/shards", scratch)
+
+
+def shard_file_check_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10,
+                         cap: int = DEFAULT_CAP, out_dir: str | None = None) -> DataFrame:
+    """Build the corpus shards, then re-read every written file and audit it against the plan.
+
+    One row per shard file with planned and written line counts and bytes, the number of
+    positions whose line is missing, extra or different, and a status (``ok``,
+    ``missing``, ``unplanned`` for stale files, ``mismatch``).  Catches partial, stale and
+    reordered shard files before they are published.
+    """
+    run = JobRun(spark, "shard_file_check", out_dir)
+    _build_job("shard_file_check", spark, tables, start, end, False, False, cap, run.out)
+    return run.finish(check_built_shards(spark, run.out, run.tmp("check")), "check")
