@@ -156,6 +156,35 @@ def test_greedy_flags_in_successive_parts_match_sequential(spark, tmp_path):
             assert got[(block, p)] == dup, (block, p)
 
 
+@pytest.mark.parametrize("finish_edges", [0, 5, D.FINISH_EDGES])
+def test_greedy_resolution_rounds_and_ordered_finish_agree(spark, tmp_path, finish_edges):
+    rng = random.Random(17)
+    edges = set()
+    for block, n in [("chain", 12), ("dense", 30), ("sparse", 50)]:
+        if block == "chain":
+            # every row matches only the one before it: the longest possible dependency chain
+            edges |= {(block, i, i + 1) for i in range(n - 1)}
+        else:
+            p = 0.3 if block == "dense" else 0.04
+            edges |= {(block, a, c) for a in range(n) for c in range(a + 1, n) if rng.random() < p}
+    df = spark.createDataFrame(sorted(edges), "_b string, _a long, _c long")
+    got = {(r["_b"], r["_o"]): r["_dup"]
+           for r in D.resolve_greedy(df, str(tmp_path / "r"), finish_edges=finish_edges).collect()}
+    want = {}
+    for block in {b for b, _, _ in edges}:
+        earlier = {}
+        for _, a, c in (e for e in edges if e[0] == block):
+            earlier.setdefault(c, []).append(a)
+        kept = set()
+        for pos in range(max(max(a, c) for b, a, c in edges if b == block) + 1):
+            dup = any(a in kept for a in earlier.get(pos, []))
+            if pos in earlier:
+                want[(block, pos)] = dup
+            if not dup:
+                kept.add(pos)
+    assert got == want
+
+
 def test_equal_texts_in_two_blocks_are_both_kept(spark, tmp_path):
     df = spark.createDataFrame([("a", 0, "same"), ("b", 1, "same")], "block string, pos long, text string")
     out = D.greedy_dedup(df, "block", "pos", "text", str(tmp_path / "d"))
