@@ -185,6 +185,29 @@ def test_greedy_resolution_rounds_and_ordered_finish_agree(spark, tmp_path, fini
     assert got == want
 
 
+def test_match_pair_counts_equal_all_pairs(spark, tmp_path):
+    rng = random.Random(29)
+    base = ["x" * 128 + "tail", "the cell grew fast", "a protein bound", ""]
+    rows = []
+    for i in range(160):
+        t = rng.choice(base)
+        if t and rng.random() < 0.5:
+            t = "".join(c if rng.random() > 0.2 else rng.choice("abz ") for c in t)
+        # equal openings land in different groups, as texts that differ after 128 characters do
+        rows.append((rng.choice(["p", "q"]), i, t if rng.random() > 0.1 else None, rng.randint(0, 3)))
+    df = spark.createDataFrame(rows, "block string, pos long, text string, grp int")
+    got = {r["_b"]: (r["all_pairs"], r["within"])
+           for r in D.match_pair_counts(df, "block", "pos", "text", "grp", str(tmp_path / "m"), tile_rows=8).collect()}
+    want = {}
+    for block in "pq":
+        items = [(t, g) for b, _, t, g in rows if b == block]
+        pairs = [(ga == gb) for i, (a, ga) in enumerate(items) for b, gb in items[i + 1:]
+                 if brute.similarity(a, b) >= 0.5]
+        if pairs:
+            want[block] = (len(pairs), sum(pairs))
+    assert got == want
+
+
 def test_equal_texts_in_two_blocks_are_both_kept(spark, tmp_path):
     df = spark.createDataFrame([("a", 0, "same"), ("b", 1, "same")], "block string, pos long, text string")
     out = D.greedy_dedup(df, "block", "pos", "text", str(tmp_path / "d"))
