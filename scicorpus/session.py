@@ -2,8 +2,8 @@
 
 Jobs never create their own session; callers hand one in.  ``build_session`` is a
 convenience for scripts and tests: it switches on adaptive query execution (runtime
-coalescing, skew-join splitting and broadcast conversion by measured size) and keeps
-the web UI off.
+coalescing, skew-join splitting and broadcast conversion by measured size), keeps
+streaming state in RocksDB and keeps the web UI off.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # streaming state (seen archive entries, per-path winners) grows with the input; RocksDB
+    # keeps it on local disk of the executors instead of in their heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
