@@ -315,3 +315,35 @@ def test_extraction_fixtures(spark):
     assert readable[:-2] == [c[2] for c in EXTRACTION_CASES]
     assert built[-2] == "One. Two. Three."
     assert readable[-1] is None
+
+
+def test_upserts_with_deletes_match_a_dictionary(spark, tmp_path):
+    from scicorpus.streaming.upsert import read_upserted, upsert_partitioned
+
+    rng = random.Random(41)
+    path = str(tmp_path / "table")
+    model = {}
+    steps = []
+    for step in range(5):
+        rows = []
+        for _ in range(25):
+            batch = rng.choice(["a", "b"])
+            key = rng.randint(0, 12) if batch == "a" else rng.randint(0, 2)
+            rows.append((batch, key, f"v{step}-{key}", rng.random() < 0.3))
+        if step == 3:
+            # every key of the small batch goes, emptying all of its buckets
+            rows += [("b", k, None, True) for k in range(3)]
+        # one row per key and step, as a micro-batch of keyed updates carries
+        rows = list({(b, k): (b, k, v, d) for b, k, v, d in rows}.values())
+        steps.append(rows)
+    for step, rows in enumerate(steps + [steps[-1]]):
+        df = spark.createDataFrame(rows, "batch string, key long, value string, _delete boolean")
+        upsert_partitioned(df, path, ["batch", "key"], "batch", str(tmp_path / f"stage{step}"), buckets=4)
+        for b, k, v, d in rows:
+            if d:
+                model.pop((b, k), None)
+            else:
+                model[(b, k)] = v
+        got = {(r["batch"], r["key"]): r["value"] for r in read_upserted(spark, path).collect()}
+        assert got == model, step
+    assert read_upserted(spark, path).columns == ["key", "value", "batch"]
