@@ -46,7 +46,7 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = md5_diges
     facts = scratch.keep(texts.select(
         "doc_id", "n_chars", digest(F.col("norm")).alias("digest"),
         F.unhex(F.sha2(F.col("norm"), 256)).alias("sha")), "facts")
-    repeated = facts.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = scratch.keep(facts.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
     collided = scratch.keep(_collisions(texts, repeated, digest), "collided")
     if collided.isEmpty():
         facts = facts.withColumn("exact", F.lit(None).cast("string"))
@@ -56,8 +56,9 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = md5_diges
     best = facts.groupBy("digest", "exact").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct((-F.col("n_chars")).alias("order"), "doc_id")).alias("best"))
-    best = best.select(F.col("digest").alias("d"), F.col("exact").alias("e"), "group_size",
-                       F.col("best.doc_id").alias("keep_id"))
+    # written first, so that the join below is free to split a large group over tasks
+    best = scratch.keep(best.select(F.col("digest").alias("d"), F.col("exact").alias("e"), "group_size",
+                                    F.col("best.doc_id").alias("keep_id")), "best")
     return (facts.join(best, (F.col("digest") == F.col("d")) & F.col("exact").eqNullSafe(F.col("e")))
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

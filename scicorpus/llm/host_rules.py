@@ -119,8 +119,9 @@ def judge_documents(docs: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFra
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, host_kept``.
     """
-    facts = Scratch(docs.sparkSession, "host-rules").keep(document_facts(docs), "facts")
-    hosts = host_verdicts(facts, max_rate).select(F.col("source").alias("host"), "host_kept")
+    scratch = Scratch(docs.sparkSession, "host-rules")
+    facts = scratch.keep(document_facts(docs), "facts")
+    hosts = scratch.keep(host_verdicts(facts, max_rate).select(F.col("source").alias("host"), "host_kept"), "hosts")
     base_failed = failed("short") | failed("repetitive")
     return (facts.join(hosts, F.col("source").eqNullSafe(F.col("host")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -115,7 +115,8 @@ def sample_mix(rows: DataFrame, scratch: Scratch) -> DataFrame:
                          F.xxhash64("row").alias("draw"))
     settled, turn = [], 0
     while True:
-        counts = moving.groupBy("source").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts"))
+        counts = scratch.keep(moving.groupBy("source").agg(
+            F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("parts")), f"counts{turn}")
         most = counts.agg(F.max("parts")).first()[0] or 1
         counts = counts.select(F.col("source").alias("of"), "parts")
         dealt = moving.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of")

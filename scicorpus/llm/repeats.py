@@ -298,7 +298,8 @@ def remove_repeats(docs: DataFrame, window: int = REPEAT_BYTES, size: int = ANCH
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     scanned = scratch.keep(scan_texts(docs, window, size).withColumn("row", F.monotonically_increasing_id()), "scanned")
-    copies = (scanned.groupBy("text_md5").agg(F.min("row").alias("first_row"), F.count("*").alias("n_copies")))
+    copies = scratch.keep(scanned.groupBy("text_md5").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n_copies")), "copies")
     texts = scratch.keep(scanned.join(copies, "text_md5").withColumn("is_first", F.col("row") == F.col("first_row"))
                          .withColumn("whole", (F.col("n_copies") > 1) & (F.col("n_bytes") >= window)).drop("first_row", "n_copies"), "texts")
     marks = repeated_ranges(docs, texts, scratch, window, size, max_group)

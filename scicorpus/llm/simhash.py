@@ -94,8 +94,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     named = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     named = scratch.keep(named, "named")
-    firsts = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = named.join(firsts, "root").select("fp", "component_id")
+    firsts = scratch.keep(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "firsts")
+    components = scratch.keep(named.join(firsts, "root").select("fp", "component_id"), "components")
     return rows.join(components, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

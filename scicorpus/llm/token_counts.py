@@ -30,7 +30,7 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 WHITE = re.compile(f"[{SPACES}]*")
 #: stretches, and beginnings of words, that a Python worker remembers before it starts afresh
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 800_000
 #: bytes of the longest word whose beginnings are remembered
 LONGEST_SHARED = 48
 PAIR = (2,)
@@ -160,8 +160,10 @@ class PrefixSteps(dict):
             return self[stretch[:-1]] + STEP[1]
         if stretch[0] == "\n" and stretch[1:2].isalpha():
             return STEP[1] + self[stretch[1:]]
-        if stretch.isascii() and len(stretch) <= LONGEST_SHARED and stretch[stretch[0] == " ":].isalpha():
-            return self.merges.shared_steps(stretch.encode())
+        if len(stretch) <= LONGEST_SHARED // 4 * 3 and stretch[stretch[0] == " ":].isalpha():
+            data = stretch.encode()
+            steps = self.merges.shared_steps(data)
+            return steps if len(data) == len(stretch) else _per_character(data, steps)
         return None
 
     def _any(self, stretch: str) -> bytes:
@@ -207,6 +209,17 @@ class PrefixSteps(dict):
         return steps + b"".join(map(self.__getitem__, STRETCH.findall(before)))
 
 
+def _per_character(data: bytes, steps: bytes) -> bytes:
+    """Changes per character from changes per byte of UTF-8; both wrap around at 256."""
+    out = bytearray()
+    for byte, step in zip(data, steps, strict=True):
+        if byte & 0xC0 == 0x80:
+            out[-1] = (out[-1] + step) & 0xFF
+        else:
+            out.append(step)
+    return bytes(out)
+
+
 def total(steps: bytes) -> int:
     return int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
 
