@@ -25,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 #: size of the mix as a share of the corpus, and the most that a source may be repeated
 MIX_SHARE, MAX_REPEAT = 1.5, 2.0
 #: documents whose probabilities one task moves together
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 1_000
 EPSILON = 1e-9
 
 
