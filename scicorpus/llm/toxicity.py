@@ -213,10 +213,16 @@ class Tagger(dict):
         return marked, [float(b[1] / b.sum()) for b in both]
 
 
-def learn(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> Chain:
-    """Fit a chain on at most ``most`` rows of ``text, toxic``, chosen by a hash of the text."""
-    rows = (labelled.where("toxic is not null").select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "text", "toxic").limit(most).collect())
+def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> Chain:
+    """Fit a chain on the texts of at most ``most`` rows of ``labels`` (``doc_id, toxic``).
+
+    The rows are chosen by a hash of their id before any text is read.
+    """
+    chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "toxic").limit(most))
+    # at most ``most`` narrow rows are broadcast
+    rows = (docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").collect())
+    rows.sort(key=lambda r: (crc32(r.text.encode()), str(r.doc_id)))
     return fit_chain([r.text for r in rows], [min(max(r.toxic, 0), 1) for r in rows])
 
 
@@ -254,7 +260,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, by a model fitted on the labelled ones that aren't held out."""
     docs = documents(spark, tables_dir)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    chain = learn(docs.join(labels, "doc_id").where(~held_out()))
+    chain = learn(docs, labels.where(~held_out()))
     return score_toxicity(docs, chain).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "starts", "ends")
