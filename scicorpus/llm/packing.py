@@ -47,6 +47,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         probe = "It's a\tTest,  with 12 \n words ."
         self.divides = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
+        self.plain = self._encode(["Test,"])[0] == b"".join(self._encode(["test", ","]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,15 +57,29 @@ class WordIds(dict):
         if not self.divides:
             return self._encode([text.decode() for text in texts])
         words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self))
+        new = set().union(*words).difference(self)
         if len(self) + len(new) > MAX_REMEMBERED:
             self.clear()
-            new = list(set().union(*words))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+            new = set().union(*words)
+        parts = {word: self._parts(word) for word in new}
+        missing = list(set().union(*parts.values()).difference(self))
+        for start in range(0, len(missing), 10_000):
+            part = missing[start:start + 10_000]
             self.update(zip(part, self._encode([word.decode() for word in part]), strict=True))
+        self.update({word: b"".join(map(self.__getitem__, own)) for word, own in parts.items()})
         return [b"".join(map(self.__getitem__, text)) for text in words]
 
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """A word in lower case and the comma or full stop after it, if case leaves no trace either.
+
+        Fewer different words are left to encode.  Markers of special tokens stay as they are.
+        """
+        if not self.plain or b"<|" in word:
+            return (word,)
+        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+            return word[:-1].lower(), word[-1:]
+        return (word.lower(),)
+
 
 @lru_cache(1)
 def word_ids(path: str) -> WordIds:
