@@ -32,7 +32,34 @@ def _reject_constant(name):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# integers of any length are valid; only their presence matters here
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=float)
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\]]|[^"{}\[\]]+|"', re.DOTALL)
+
+
+def _decode(line: str):
+    """The value of a JSON text.  Nesting too deep for the decoder is checked level by level."""
+    try:
+        return _DECODER.decode(line)
+    except RecursionError:
+        pass
+    levels: list[list[str]] = [[]]
+    for token in _TOKEN.findall(line):
+        if token in ("{", "["):
+            levels.append([token])
+        elif token not in ("}", "]"):
+            levels[-1].append(token)
+        elif len(levels) == 1:
+            raise ValueError("a bracket closes nothing")
+        else:
+            inner = "".join(levels.pop()) + token
+            if len(levels) > 1:
+                _DECODER.decode(inner)
+                inner = "0"  # stands for the value just checked
+            levels[-1].append(inner)
+    if len(levels) > 1:
+        raise ValueError("a bracket is not closed")
+    return _DECODER.decode("".join(levels[0]))
 
 
 def _utf8_safe(text: str) -> str:
@@ -49,8 +76,8 @@ def classify_line(line):
     if line is None:
         return ("malformed", None, False, None)
     try:
-        value = _DECODER.decode(line)
-    except (ValueError, RecursionError):
+        value = _decode(line)
+    except ValueError:
         return ("malformed", None, False, None)
     if not isinstance(value, dict):
         return ("malformed", None, False, None)
