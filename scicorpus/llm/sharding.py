@@ -2,7 +2,7 @@
 
 Records are hashed into thousands of slots and never leave their slot.  A small table maps
 each slot to a shard.  To rebalance, or to add a shard, only that table changes: a new
-version of it moves as few slots as needed, and records of other slots stay where they are.
+version of it moves hardly more bytes than the change needs, and other slots stay where they are.
 
 Everything is SQL.  The slot table has a fixed number of rows, whatever the corpus holds;
 only it is handled as a whole.
