@@ -11,13 +11,17 @@ The build, per batch range:
 4. order each batch's records by name, pack them into shards under a byte cap by next-fit
    and write ``<batch>_<n>.jsonl`` files.
 
-Rejected lines are written with their status.  Reruns replace the batches they touch
-(dynamic partition overwrite) and leave other batches alone, so a build stopped half way
-can be resumed from any batch and ends with the same files as one uninterrupted run.
+Rejected lines are written with their status.  Each run writes to a folder of its own.  When
+it is complete, the table ``published`` names it as the current run of every batch in its
+range, those without records included.  Other batches stay with the runs that built them, so a
+build stopped half way can be resumed from any batch and ends with the same shards as one
+uninterrupted run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +34,15 @@ from ..sources import archives as A
 from ..sources import manifests as M
 from ..sources.archives import batch_names
 from ..sources.tables import read_table
+from ..storage import path_exists
 from .common import JobRun
 
-RECORD_COLUMNS = ["batch", "name", "seq", "filepath", "text"]
+RECORDS = "batch string, name string, seq bigint, filepath string, text string"
+PLACED = "batch string, new_shard int, pos bigint, name string, line string"
+FILES = "batch string, new_shard int, file string, lines bigint, bytes bigint"
+PUBLISHED = "batch string, run string, version bigint"
+CHECKED = ("batch string, shard int, file string, planned_lines bigint, written_lines bigint, planned_bytes bigint, "
+           "written_bytes bigint, wrong_lines bigint, status string")
 
 
 def _ok_members(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,29 +138,58 @@ def collapse_names(records: DataFrame) -> DataFrame:
                        F.concat(F.lit("xml_files/"), F.col("_w.member")).alias("filepath"), "_w.text")
 
 
-def stage_records(records: DataFrame, path: str) -> None:
-    """Write records partitioned by batch; a rerun replaces only the batches it writes."""
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+def keep_by_batch(df: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write ``df`` partitioned by batch and read it back; an empty table keeps its columns."""
+    df.write.partitionBy("batch").parquet(path)
+    return read_by_batch(df.sparkSession, path, schema)
 
 
-def write_rejects(outcome: DataFrame, path: str) -> None:
-    (outcome.where(F.col("status") != "ok").select("batch", "seq", "member", "status")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def read_by_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*[field.split()[0] for field in schema.split(", ")])
+
+
+def publish_run(run: JobRun, start: int, end: int) -> None:
+    """Make a complete run the current one of every batch in its range."""
+    spark, path = run.spark, run.path("published")
+    last = spark.read.schema(PUBLISHED).parquet(path).agg(F.max("version")).first()[0] if path_exists(spark, path) else 0
+    rows = [(batch, run.id, (last or 0) + 1) for batch in batch_names(start, end)]
+    if rows:
+        spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(path)
+
+
+def current_runs(spark: SparkSession, out: str, start: int = 0, end: int = 10) -> dict[str, list[str]]:
+    """Folders of the current runs of a build output folder, each with the batches it stands for."""
+    if start > end:
+        return {}
+    published = spark.read.schema(PUBLISHED).parquet(f"{out}/published")
+    latest = (published.where(F.col("batch").isin(batch_names(start, end))).groupBy("batch")
+              .agg(F.max(F.struct("version", "run"))["run"].alias("run")))
+    folders: dict[str, list[str]] = {}
+    for row in latest.orderBy("batch").collect():  # one row per batch
+        folders.setdefault(f"{out}/runs/{row['run']}", []).append(row["batch"])
+    return folders
+
+
+def read_current(spark: SparkSession, out: str, sub: str, schema: str, start: int, end: int) -> DataFrame:
+    """Table ``sub`` of the current runs, each for its own batches."""
+    parts = [read_by_batch(spark, f"{folder}/{sub}", schema).where(F.col("batch").isin(batches))
+             for folder, batches in current_runs(spark, out, start, end).items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def _records_job(name: str, spark: SparkSession, tables: str, start: int, end: int, readable: bool,
-                 licensed_only: bool, out_dir: str | None) -> tuple[JobRun, DataFrame]:
+                 licensed_only: bool, out_dir: str | None) -> tuple[JobRun, DataFrame, DataFrame]:
+    """The run, the outcome of each manifest line, and the records that this run extracted."""
     run = JobRun(spark, name, out_dir)
     outcome = extract_records(read_table(spark, tables, "oa_file_lists"), read_table(spark, tables, "oa_members"),
                               start, end, readable, licensed_only)
     outcome_path = run.tmp("outcome")
     outcome.write.mode("overwrite").parquet(outcome_path)
     outcome = spark.read.parquet(outcome_path)
-    write_rejects(outcome, run.path("rejects"))
-    records = collapse_names(outcome.where(F.col("status") == "ok"))
-    stage_records(records, run.path("records"))
-    return run, outcome
+    (outcome.where(F.col("status") != "ok").select("batch", "seq", "member", "status")
+     .write.partitionBy("batch").parquet(run.own("rejects")))
+    records = keep_by_batch(collapse_names(outcome.where(F.col("status") == "ok")), run.own("records"), RECORDS)
+    return run, outcome, records
 
 
 def reject_report_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10) -> DataFrame:
@@ -175,41 +214,37 @@ def reject_report_job(spark: SparkSession, tables: str, start: int = 0, end: int
     return run.finish(report)
 
 
-def _read_records(spark: SparkSession, run: JobRun, start: int, end: int) -> DataFrame:
-    names = batch_names(start, end)
-    records = spark.read.parquet(run.path("records"))
-    return records.where(F.col("batch").isin(names)).select(*RECORD_COLUMNS)
-
-
 def build_readable_records_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10,
                                out_dir: str | None = None) -> DataFrame:
     """Openly licensed, readable article records, one per (batch, output name)."""
-    run, _ = _records_job("build_readable_records", spark, tables, start, end, True, True, out_dir)
+    run, _, records = _records_job("build_readable_records", spark, tables, start, end, True, True, out_dir)
+    publish_run(run, start, end)
     run.cleanup()
-    return _read_records(spark, run, start, end)
+    return records
 
 
 def stage_records_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10,
                       out_dir: str | None = None) -> DataFrame:
     """Records of the build's own extraction staged per batch, one per output name."""
-    run, _ = _records_job("stage_records", spark, tables, start, end, False, False, out_dir)
+    run, _, records = _records_job("stage_records", spark, tables, start, end, False, False, out_dir)
+    publish_run(run, start, end)
     run.cleanup()
-    return _read_records(spark, run, start, end)
+    return records
 
 
 def valid_record_filter_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10,
                             out_dir: str | None = None) -> DataFrame:
     """Every manifest line with its outcome; rows with status 'ok' are the records."""
-    run, outcome = _records_job("valid_record_filter", spark, tables, start, end, False, False, out_dir)
+    run, outcome, _ = _records_job("valid_record_filter", spark, tables, start, end, False, False, out_dir)
     return run.finish(outcome.select("batch", "seq", "member", "status", "text"), "outcome")
 
 
 def corpus_counts_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10) -> DataFrame:
     """Per batch: listed files, extracted records and corpus lines written (one per name)."""
-    run, outcome = _records_job("corpus_counts", spark, tables, start, end, False, False, None)
+    run, outcome, records = _records_job("corpus_counts", spark, tables, start, end, False, False, None)
     per_batch = outcome.groupBy("batch").agg(F.count(F.lit(1)).alias("listed"),
                                              F.count_if(F.col("status") == "ok").alias("records"))
-    lines = _read_records(spark, run, start, end).groupBy("batch").agg(F.count(F.lit(1)).alias("lines"))
+    lines = records.groupBy("batch").agg(F.count(F.lit(1)).alias("lines"))
     counts = per_batch.join(lines, "batch", "left").select(
         "batch", "listed", "records", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
     return run.finish(counts, "counts")
@@ -230,32 +265,26 @@ def shard_records(records: DataFrame, cap: int, scratch: str) -> DataFrame:
 
 def _build_job(name: str, spark: SparkSession, tables: str, start: int, end: int, readable: bool,
                licensed_only: bool, cap: int, out_dir: str | None) -> DataFrame:
-    run, _ = _records_job(name, spark, tables, start, end, readable, licensed_only, out_dir)
-    records = _read_records(spark, run, start, end)
+    run, _, records = _records_job(name, spark, tables, start, end, readable, licensed_only, out_dir)
     placed = shard_records(records, cap, run.tmp("shards"))
-    placed_path = run.tmp("placed")
-    placed.write.mode("overwrite").parquet(placed_path)
-    placed = spark.read.parquet(placed_path)
-    listing = write_jsonl_shards(placed, run.path("shards"), "batch", "new_shard", ("pos",), "line")
-    listing.select("batch", F.col("shard").alias("new_shard"), "file", "lines", "bytes") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
-        .parquet(run.path("files"))
-    (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(run.path("placed")))
+    placed = placed.select("batch", F.col("new_shard").cast("int"), F.col("pos").cast("bigint"), "name", "line")
+    placed = keep_by_batch(placed, run.own("placed"), PLACED)
+    listing = write_jsonl_shards(placed, run.own("shards"), "batch", "new_shard", ("pos",), "line")
+    keep_by_batch(listing.select("batch", F.col("shard").alias("new_shard"), "file", "lines",
+                                 F.col("bytes").cast("bigint")), run.own("files"), FILES)
+    publish_run(run, start, end)
     run.cleanup()
-    return read_built(spark, run.out, start, end)
+    return placed
 
 
 def read_built(spark: SparkSession, out: str, start: int = 0, end: int = 10) -> DataFrame:
     """The placed records of a build output folder for a batch range."""
-    placed = spark.read.parquet(f"{out}/placed")
-    return (placed.where(F.col("batch").isin(batch_names(start, end)))
-            .select("batch", F.col("new_shard").cast("int"), F.col("pos").cast("bigint"), "name", "line"))
+    return read_current(spark, out, "placed", PLACED, start, end)
 
 
-def shard_files(spark: SparkSession, out: str) -> list[str]:
-    """Names of the shard files written below a build output folder."""
-    files = spark.read.parquet(f"{out}/files").select("file").collect()
+def shard_files(spark: SparkSession, out: str, start: int = 0, end: int = 10) -> list[str]:
+    """Names of the current shard files of a build output folder."""
+    files = read_current(spark, out, "files", FILES, start, end).select("file").collect()
     return sorted(r["file"] for r in files)
 
 
@@ -275,8 +304,8 @@ def resume_corpus_build_job(spark: SparkSession, tables: str, stop_after: int =
                             end: int = 10, cap: int = DEFAULT_CAP, out_dir: str | None = None) -> DataFrame:
     """Build batches start..stop_after, then resume from the next batch into the same folder.
 
-    Because every batch is written with dynamic partition overwrite and numbered on its
-    own, the folder ends up with exactly the shards of one uninterrupted run.
+    Because every batch is published and numbered on its own, the folder ends up with
+    exactly the shards of one uninterrupted run.
     """
     run = JobRun(spark, "resume_corpus_build", out_dir)
     first_end = min(max(stop_after, start - 1), end)
@@ -288,11 +317,14 @@ def resume_corpus_build_job(spark: SparkSession, tables: str, stop_after: int =
     return read_built(spark, run.out, start, end)
 
 
-
-def check_built_shards(spark: SparkSession, out: str, scratch: str) -> DataFrame:
-    """Compare the shard files of a build output folder with the placement it recorded."""
-    placed = spark.read.parquet(f"{out}/placed").select("batch", "new_shard", "pos", "line")
-    return check_shard_files(placed, f"{out}/shards", scratch)
+def check_built_shards(spark: SparkSession, out: str, scratch: str, start: int = 0, end: int = 10) -> DataFrame:
+    """Compare the current shard files of a build output folder with the placement recorded for them."""
+    checks = []
+    for i, (folder, batches) in enumerate(current_runs(spark, out, start, end).items()):
+        own = F.col("batch").isin(batches)
+        placed = read_by_batch(spark, f"{folder}/placed", PLACED).where(own)
+        checks.append(check_shard_files(placed, f"{folder}/shards", f"{scratch}/{i}").where(own))
+    return reduce(DataFrame.unionByName, checks) if checks else spark.createDataFrame([], CHECKED)
 
 
 def shard_file_check_job(spark: SparkSession, tables: str, start: int = 0, end: int = 10,
@@ -306,4 +338,4 @@ def shard_file_check_job(spark: SparkSession, tables: str, start: int = 0, end:
     """
     run = JobRun(spark, "shard_file_check", out_dir)
     _build_job("shard_file_check", spark, tables, start, end, False, False, cap, run.out)
-    return run.finish(check_built_shards(spark, run.out, run.tmp("check")), "check")
+    return run.finish(check_built_shards(spark, run.out, run.tmp("check"), start, end), "check")

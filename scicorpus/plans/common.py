@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import ship_package
@@ -15,19 +17,24 @@ class JobRun:
         ship_package(spark)
         self.spark = spark
         self.name = name
+        self.id = uuid.uuid4().hex[:12]
         self.out = job_dir(spark, name, out_dir)
         self.scratch = scratch_dir(spark, name)
 
     def path(self, sub: str) -> str:
         return f"{self.out}/{sub}"
 
+    def own(self, sub: str) -> str:
+        """A folder that only this run writes, so results of earlier runs stay as they are."""
+        return f"{self.out}/runs/{self.id}/{sub}"
+
     def tmp(self, sub: str) -> str:
         return f"{self.scratch}/{sub}"
 
     def finish(self, df: DataFrame, sub: str = "result", columns: list[str] | None = None) -> DataFrame:
-        """Write ``df`` to ``<out>/<sub>``, remove this run's scratch, read the result back."""
-        path = self.path(sub)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` to this run's own ``sub``, remove its scratch, read the result back."""
+        path = self.own(sub)
+        df.write.parquet(path)
         self.cleanup()
         out = self.spark.read.parquet(path)
         return out.select(*columns) if columns else out

@@ -233,7 +233,7 @@ def write_shards_job(spark: SparkSession, tables: str, cap: int = DEFAULT_CAP,
     staged = run.tmp("encoded")
     encoded.write.mode("overwrite").parquet(staged)
     encoded = spark.read.parquet(staged)
-    listing = write_jsonl_shards(encoded, run.path("shards"), "batch", "new_shard", ("shard_no", "line_no"), "line")
+    listing = write_jsonl_shards(encoded, run.own("shards"), "batch", "new_shard", ("shard_no", "line_no"), "line")
     listing = listing.select("batch", F.col("shard").cast("int").alias("new_shard"), "file", "lines",
                              F.col("bytes").cast("bigint").alias("bytes"))
     return run.finish(listing, "files")

@@ -35,7 +35,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of one job; reruns of the job replace what is inside."""
+    """Output folder of one job."""
     return (out_dir or f"{output_root(spark)}/{job}").rstrip("/")
 
 
@@ -57,6 +57,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, jpath, _ = _fs(spark, path)
