@@ -28,8 +28,8 @@ SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 16_384
 #: emptiest sequences in a row that the search fails to empty before it gives up
 PATIENCE = 64
-#: words whose token ids a Python worker remembers before it starts afresh
-MAX_REMEMBERED = 500_000
+#: words whose token ids a Python worker remembers; beyond, it forgets those that the batch at hand lacks
+MAX_REMEMBERED = 1_000_000
 
 
 class WordIds(dict):
@@ -57,10 +57,12 @@ class WordIds(dict):
         if not self.divides:
             return self._encode([text.decode() for text in texts])
         words = [text.split() for text in texts]
-        new = set().union(*words).difference(self)
+        used = set().union(*words)
+        new = used.difference(self)
         if len(self) + len(new) > MAX_REMEMBERED:
+            common = {word: self[word] for word in used.difference(new)}
             self.clear()
-            new = set().union(*words)
+            self.update(common)
         parts = {word: self._parts(word) for word in new}
         missing = list(set().union(*parts.values()).difference(self))
         for start in range(0, len(missing), 10_000):
