@@ -14,13 +14,13 @@ from ..functions import text as T
 from ..operators import dedup as D
 from ..operators.ordering import dense_rank_within
 from ..operators.sharding import DEFAULT_CAP, shard_assign, text_projection, with_line_size, write_jsonl_shards
+from ..operators.sinks import write_keyed_text_files
 from ..sources.corpus_lines import (classified_corpus, has_text_filter, parse_corpus_lines,
                                     string_text_rows, validate_corpus_lines, with_batch)
 from ..sources.tables import read_table
+from ..storage import materialize
 from .common import JobRun
 
-SHARD_CAP_FOR_TESTS = 50_000
-
 
 def _classified(run: JobRun, tables: str) -> DataFrame:
     return classified_corpus(run.spark, read_table(run.spark, tables, "corpus_lines"), run.tmp("classified"))
@@ -193,23 +193,22 @@ def dedup_stats_job(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_clusters_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Each shard deduplicated on its own: survivors keep every field; a count log per shard.
 
-    Writes ``survivors/`` (one JSONL file per shard, lines in order), ``logs`` (original and
-    removed counts per shard) and ``quarantine`` (lines that are not JSON objects).
+    Writes ``dedup_<shard>`` survivor files (lines in order), a log ``<shard>.log`` with the
+    original and removed counts of each shard, and ``quarantine`` (lines that are not JSON objects).
     """
     run = JobRun(spark, "dedup_clusters", out_dir)
     classified, flagged = _dedup_flags_with_objects(run, tables)
     survivors = flagged.where(F.col("has_text") & ~F.col("is_duplicate")).select("shard", "line_no", "line")
     numbered = dense_rank_within(survivors, ["shard"], ["line_no"], "seq", run.tmp("ranked"))
-    result = run.path("rows")
-    numbered.select("shard", "line_no", "seq", "line").write.mode("overwrite").parquet(result)
-    out = spark.read.parquet(result)
+    out = materialize(numbered.select("shard", "line_no", "seq", "line"), run.own("rows"))
     logs = flagged.groupBy("shard").agg(
         F.count(F.lit(1)).alias("original_lines"),
         F.count_if(F.coalesce(F.col("is_duplicate"), F.lit(False))).alias("removed_lines"))
-    logs.write.mode("overwrite").parquet(run.path("logs"))
+    logs = materialize(logs.select("shard", F.to_json(F.struct("original_lines", "removed_lines")).alias("line")),
+                       run.tmp("logs"))
     _write_quarantine(run, classified)
-    (out.repartition("shard").sortWithinPartitions("shard", "seq").select("shard", "line")
-     .write.mode("overwrite").partitionBy("shard").text(run.path("survivors")))
+    write_keyed_text_files(out, run.own("survivors"), "shard", ("seq",), "line", "dedup_%s")
+    write_keyed_text_files(logs, run.own("logs"), "shard", (), "line", "%s.log")
     run.cleanup()
     return out
 
