@@ -8,16 +8,15 @@ of records, a shard of lines) can hold a third of all rows:
 
 Neither sends a group to one task.  Rows are range-partitioned on (group, order) so that
 each task holds a contiguous, sorted slice; the slice is written once (fixing the range
-bounds and cutting lineage), each (task, group) segment is summarised independently, the
-small summaries are combined in segment order, and a second pass finishes each segment
-from its exact starting state.
+bounds and cutting lineage).  Running sums over a group then need one number per slice from
+the slices before it, and both operators are built from such sums.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import materialize
@@ -52,56 +51,19 @@ def dense_rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str
     return out.drop(PID, MID, "_seg_off", "_seg_m0")
 
 
-# ---------------------------------------------------------------------------------------
-# Next-fit packing
-#
-# For one segment with sizes s_1..s_n and prefix sums P_i, a start total t leads to
-# either no new shard (t + P_n <= cap; end total t + P_n) or a first new shard at
-# i(t) = min{i : t + P_i > cap}.  After that the packing no longer depends on t, so the
-# segment is summarised by the end state (E_i, R_i) reached when a shard starts at
-# record i, for every i, merged into runs of equal end state over the t axis.
-
-_SUMMARY_SCHEMA = ("g string, pid int, lo double, hi double, affine boolean, "
-                   "end_total double, resets long")
-_START_SCHEMA = ("g string, pid int, start_total double, shard_offset long, "
-                 "end_total double, end_shard long")
-
-
-def _segment_summary(sizes: np.ndarray, cap: float):
-    n = len(sizes)
-    prefix = np.cumsum(sizes, dtype=np.float64)
-    before = np.concatenate(([0.0], prefix[:-1]))  # P_{i-1}
-    # next shard start after a shard begins at i: first j > i with P_j - P_{i-1} > cap
-    nxt = np.searchsorted(prefix, before + cap, side="right")
-    nxt = np.maximum(nxt, np.arange(n) + 1)
-    end_total = np.empty(n)
-    resets = np.empty(n, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        j = nxt[i]
-        if j >= n:
-            end_total[i] = prefix[-1] - before[i]
-            resets[i] = 1
-        else:
-            end_total[i] = end_total[j]
-            resets[i] = 1 + resets[j]
-    pieces = [(-np.inf, cap - prefix[-1], True, prefix[-1], 0)]
-    # record i is the first new shard for t in (cap - P_i, cap - P_{i-1}]; i = 0 also
-    # covers every larger t
-    hi_edges = cap - before
-    hi_edges[0] = np.inf
-    lo_edges = cap - prefix
-    run = None
-    for i in range(n - 1, -1, -1):
-        key = (end_total[i], resets[i])
-        if run is not None and run[2] == key:
-            run[1] = hi_edges[i]
-        else:
-            if run is not None:
-                pieces.append((run[0], run[1], False, run[2][0], run[2][1]))
-            run = [lo_edges[i], hi_edges[i], key]
-    if run is not None:
-        pieces.append((run[0], run[1], False, run[2][0], run[2][1]))
-    return pieces
+def _running_sums(slices: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add the sum of each value over the rows of group ``g`` up to and with this one.
+
+    ``slices`` comes from ``_ranged`` with ``g`` as its first key.
+    """
+    earlier = Window.partitionBy("g").orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy(PID, "g").orderBy(MID).rowsBetween(Window.unboundedPreceding, 0)
+    sums = slices.groupBy(PID, "g").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums = sums.select(PID, "g", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}")
+                                   for name in values))
+    return slices.join(sums, [PID, "g"]).select(
+        *slices.columns, *((F.col(f"_{name}") + F.sum(value).over(own)).alias(name)
+                           for name, value in values.items()))
 
 
 def next_fit_shards(df: DataFrame, group_col: str, order_cols: list[str], size_col: str,
@@ -125,66 +87,85 @@ def next_fit_shards_from(df: DataFrame, group_col: str, order_cols: list[str], s
     the byte total of the open shard and its number when earlier rows of the group were
     packed; groups without a row start at (0, 0).  Returns the packed rows and the end
     state ``(g, total, shard)`` of every group present in ``df``.
+
+    If a shard starts at some record, running byte totals tell where the next one starts.
+    These links are found for all records at once, and ``_follow`` picks those that a shard
+    really starts at.
     """
-    cap = float(cap)
-    tmp = _ranged(df.withColumn("_g", F.col(group_col).cast("string")), ["_g"] + list(order_cols),
-                  scratch + "/ranged")
-    narrow = tmp.select(F.col("_g").alias("g"), F.col(PID).alias("pid"), F.col(MID).alias("mid"),
-                        F.col(size_col).cast("double").alias("size"))
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("mid")
-        pieces = _segment_summary(pdf["size"].to_numpy(), cap)
-        out = pd.DataFrame(pieces, columns=["lo", "hi", "affine", "end_total", "resets"])
-        out.insert(0, "pid", int(pdf["pid"].iat[0]))
-        out.insert(0, "g", pdf["g"].iat[0])
-        return out
-
-    summaries = narrow.groupBy("g", "pid").applyInPandas(summarize, _SUMMARY_SCHEMA)
+    wide = _ranged(df.withColumn("_g", F.col(group_col).cast("string")), ["_g", *order_cols], f"{scratch}/ranged")
+    narrow = wide.select(F.col("_g").alias("g"), PID, MID, F.col(size_col).cast("long").alias("size"))
+    groups = narrow.groupBy("g").agg(F.count("*").alias("n"), F.sum("size").alias("all"))
     if start is None:
-        start = df.sparkSession.createDataFrame([], "g string, total double, shard long")
-    summaries = summaries.join(
-        start.select("g", F.col("total").cast("double").alias("_t0"), F.col("shard").cast("long").alias("_s0")),
-        "g", "left")
-
-    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        total = float(pdf["_t0"].iat[0]) if pd.notna(pdf["_t0"].iat[0]) else 0.0
-        offset = int(pdf["_s0"].iat[0]) if pd.notna(pdf["_s0"].iat[0]) else 0
-        for pid, seg in pdf.groupby("pid", sort=True):
-            rows.append((pdf["g"].iat[0], int(pid), total, offset))
-            hit = seg[(seg["lo"] < total) & (total <= seg["hi"])]
-            piece = hit.iloc[0]
-            if piece["affine"]:
-                total = total + piece["end_total"]
-            else:
-                total = float(piece["end_total"])
-                offset += int(piece["resets"])
-        out = pd.DataFrame(rows, columns=["g", "pid", "start_total", "shard_offset"])
-        out["end_total"] = total
-        out["end_shard"] = offset
-        return out
-
-    starts = summaries.groupBy("g").applyInPandas(compose, _START_SCHEMA)
-    starts = materialize(starts, scratch + "/starts")
-    ends = starts.groupBy("g").agg(F.first("end_total").alias("total"), F.first("end_shard").alias("shard"))
-
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("mid")
-        total = float(pdf["start_total"].iat[0])
-        shard = int(pdf["shard_offset"].iat[0])
-        out = np.empty(len(pdf), dtype=np.int64)
-        for k, size in enumerate(pdf["size"].to_numpy()):
-            if total + size > cap:
-                shard += 1
-                total = 0.0
-            out[k] = shard
-            total += size
-        return pd.DataFrame({"pid": pdf["pid"].to_numpy(), "mid": pdf["mid"].to_numpy(),
-                             "_nf_shard": out})
-
-    assigned = (narrow.join(starts.select("g", "pid", "start_total", "shard_offset"), ["g", "pid"])
-                .groupBy("g", "pid").applyInPandas(assign, "pid int, mid long, _nf_shard long"))
-    out = (tmp.join(assigned.withColumnRenamed("pid", PID).withColumnRenamed("mid", MID), [PID, MID])
-           .withColumn(out_col, F.col("_nf_shard").cast("int")))
-    return out.drop(PID, MID, "_nf_shard", "_g"), ends
+        groups = groups.select("*", F.lit(0).cast("long").alias("t0"), F.lit(0).cast("long").alias("s0"))
+    else:
+        start = start.select(F.col("g").alias("of"), F.col("total").cast("long").alias("t0"),
+                             F.col("shard").cast("long").alias("s0"))
+        groups = groups.join(start, F.col("g") == F.col("of"), "left").drop("of").fillna(0, ["t0", "s0"])
+    groups = materialize(groups, f"{scratch}/groups")
+    if groups.where(F.col("t0") + F.col("all") > cap).isEmpty():  # all records fit into the open shards
+        shards = groups.select(F.col("g").alias("_g"), F.col("s0").cast("int").alias("_nf_shard"))
+        packed = wide.join(shards, "_g").withColumn(out_col, F.col("_nf_shard")).drop(PID, MID, "_nf_shard", "_g")
+        return packed, groups.select("g", (F.col("t0") + F.col("all")).cast("double").alias("total"), F.col("s0").alias("shard"))
+
+    rows = materialize(_running_sums(narrow, {"upto": F.col("size"), "nth": F.lit(1)}), f"{scratch}/totals")
+    links = _next_starts(rows, groups, cap, f"{scratch}/events")
+    starts = _follow(materialize(links, f"{scratch}/links"), scratch)
+
+    # the same slices again, now with the number of shards started so far
+    marked = rows.join(starts.withColumn("starts", F.lit(1)), ["g", "nth"], "left").fillna(0, ["starts"])
+    placed = _running_sums(marked.select("g", PID, MID, "size", "upto", "starts"), {"started": F.col("starts")})
+    placed = materialize(placed.join(groups.select("g", "s0"), "g"), f"{scratch}/placed")
+    last = placed.where("starts = 1").groupBy("g").agg(
+        F.max("started").alias("started"), F.max(F.col("upto") - F.col("size")).alias("before"))
+    ends = groups.join(last, "g", "left").select(
+        "g", F.coalesce(F.col("all") - F.col("before"), F.col("t0") + F.col("all")).cast("double").alias("total"),
+        (F.col("s0") + F.coalesce("started", F.lit(0))).alias("shard"))
+    numbers = placed.select(PID, MID, (F.col("s0") + F.col("started")).cast("int").alias("_nf_shard"))
+    packed = wide.join(numbers, [PID, MID]).withColumn(out_col, F.col("_nf_shard"))
+    return packed.drop(PID, MID, "_nf_shard", "_g"), ends
+
+
+def _next_starts(rows: DataFrame, groups: DataFrame, cap: int, path: str) -> DataFrame:
+    """``g, nth, next``: where the next shard starts if one starts at the ``nth`` record of ``g``.
+
+    ``nth`` counts from 1; 0 stands for the shard that is open at first.  A shard holds records
+    while their running total stays within a limit, so the limits are sorted among the running
+    totals: the records sorted before a limit fit.
+    """
+    over = groups.where(F.col("t0") + F.col("all") > cap).select("g", "n", "t0", "all")
+    records = rows.join(over, "g")
+    totals = records.select("g", F.col("upto").alias("value"), F.lit(0).alias("limit"), "nth", "n")
+    limit = F.col("upto") - F.col("size") + F.lit(cap)
+    limits = (records.where(limit < F.col("all")).select("g", limit.alias("value"), F.lit(1).alias("limit"), "nth", "n")
+              .unionByName(over.select("g", (F.lit(cap) - F.col("t0")).alias("value"), F.lit(1).alias("limit"),
+                                       F.lit(0).cast("long").alias("nth"), "n")))
+    events = _ranged(totals.unionByName(limits), ["g", "value", "limit", "nth"], path)
+    # a record above the cap has a shard of its own
+    following = F.greatest(F.col("fitting") + 1, F.col("nth") + 1)
+    return (_running_sums(events, {"fitting": 1 - F.col("limit")}).where("limit = 1")
+            .select("g", "nth", following.alias("next"), "n").where("next <= n").drop("n"))
+
+
+def _follow(links: DataFrame, scratch: str) -> DataFrame:
+    """``g, nth`` of the records reached from 0 by following the links.
+
+    Each turn makes links lead four times as far and finds four times as many records, so the
+    turns grow with the logarithm of the number of shards.
+    """
+    def onward(places: DataFrame, jumps: DataFrame) -> DataFrame:
+        return places.join(jumps, ["g", "nth"]).select("g", F.col("next").alias("nth"))
+
+    def twice(jumps: DataFrame) -> DataFrame:
+        second = jumps.select("g", F.col("nth").alias("next"), F.col("next").alias("beyond"))
+        return jumps.join(second, ["g", "next"]).select("g", "nth", F.col("beyond").alias("next"))
+
+    found = [links.where("nth = 0").select("g", F.col("next").alias("nth"))]
+    jumps, turn = links.where("nth > 0"), 0
+    while True:
+        reached, double = reduce(DataFrame.unionByName, found), twice(jumps)
+        near = onward(reached, jumps)
+        more = materialize(near.unionByName(onward(reached.unionByName(near), double)), f"{scratch}/found{turn}")
+        if more.isEmpty():
+            return reached
+        found.append(more)
+        jumps, turn = materialize(twice(double), f"{scratch}/jumps{turn}"), turn + 1
