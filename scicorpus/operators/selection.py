@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.archives import (SNAPSHOT, baseline_members, batch_names, decode_status, decoded_text,
+from ..sources.archives import (SNAPSHOT, baseline_members, batch_names, decode_status,
                                 file_list_name)
 from ..sources.manifests import batch_of_file_list, read_manifests
 
@@ -62,16 +62,6 @@ def manifest_join(manifest: DataFrame, members: DataFrame, start: int = 0, end:
     return matched.join(content, ["batch", "position"]).select("batch", "seq", "member", "position", "content")
 
 
-def readable_listed(manifest: DataFrame, members: DataFrame, start: int = 0, end: int = 10,
-                    snapshot: str = SNAPSHOT) -> DataFrame:
-    """Readable manifest lines with their decoded text: (batch, seq, member, position, xml)."""
-    status = listed_member_status(manifest, member_lookup(members, start, end, snapshot))
-    readable = status.where(F.col("status") == "readable").drop("status")
-    content = fetch_content(members, readable, start, end, snapshot)
-    return (readable.join(content, ["batch", "position"])
-            .select("batch", "seq", "member", "position", decoded_text(F.col("content")).alias("xml")))
-
-
 def unlisted_members(manifest: DataFrame, members: DataFrame, start: int = 0, end: int = 10,
                      snapshot: str = SNAPSHOT) -> DataFrame:
     """Distinct baseline entries whose path no manifest line of the batch names exactly."""
