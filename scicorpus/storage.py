@@ -69,17 +69,13 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Names (not paths) of the plain files directly inside ``path``."""
-    fs, jpath, _ = _fs(spark, path)
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside ``path`` that Spark wrote to the end."""
+    fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isFile() and name.endswith(suffix):
-            names.append(name)
-    return sorted(names)
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(folder.getName() for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
 def publish_single_files(spark: SparkSession, staging: str, target: str,

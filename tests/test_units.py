@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from conftest import spark_rows
 from scicorpus.functions import text as T
 from scicorpus.functions.jsonl import classify_line, encode_text_line
 from scicorpus.functions.levenshtein import PrefixBank, levenshtein
@@ -317,11 +318,13 @@ def test_extraction_fixtures(spark):
     assert readable[-1] is None
 
 
-def test_upserts_with_deletes_match_a_dictionary(spark, tmp_path):
-    from scicorpus.streaming.upsert import read_upserted, upsert_partitioned
+def test_upserts_with_deletes_match_a_dictionary(spark, tmp_path, monkeypatch):
+    from scicorpus.streaming.upsert import read_upserted, upsert
 
+    monkeypatch.setattr("scicorpus.streaming.upsert.COPY_EVERY", 2)
     rng = random.Random(41)
     path = str(tmp_path / "table")
+    keys = ["batch", "key"]
     model = {}
     steps = []
     for step in range(5):
@@ -331,19 +334,44 @@ def test_upserts_with_deletes_match_a_dictionary(spark, tmp_path):
             key = rng.randint(0, 12) if batch == "a" else rng.randint(0, 2)
             rows.append((batch, key, f"v{step}-{key}", rng.random() < 0.3))
         if step == 3:
-            # every key of the small batch goes, emptying all of its buckets
+            # every key of the small batch goes, leaving none of it
             rows += [("b", k, None, True) for k in range(3)]
         # one row per key and step, as a micro-batch of keyed updates carries
         rows = list({(b, k): (b, k, v, d) for b, k, v, d in rows}.values())
         steps.append(rows)
     for step, rows in enumerate(steps + [steps[-1]]):
         df = spark.createDataFrame(rows, "batch string, key long, value string, _delete boolean")
-        upsert_partitioned(df, path, ["batch", "key"], "batch", str(tmp_path / f"stage{step}"), buckets=4)
+        before = None if step == 0 else spark_rows(read_upserted(spark, path, keys))
+        upsert(df, path, keys, step)
+        if step:
+            assert spark_rows(read_upserted(spark, path, keys, before=step)) == before
         for b, k, v, d in rows:
             if d:
                 model.pop((b, k), None)
             else:
                 model[(b, k)] = v
-        got = {(r["batch"], r["key"]): r["value"] for r in read_upserted(spark, path).collect()}
+        got = {(r["batch"], r["key"]): r["value"] for r in read_upserted(spark, path, keys).collect()}
         assert got == model, step
-    assert read_upserted(spark, path).columns == ["key", "value", "batch"]
+    assert read_upserted(spark, path, keys).columns == ["batch", "key", "value"]
+
+
+def test_long_stop_lists_remove_the_same_words(spark, monkeypatch):
+    from scicorpus.operators import clustering as C
+
+    texts = spark.createDataFrame([(0, "The cell and the gene"), (1, "and the"), (2, ""), (3, None)], "i int, text string")
+    stop = spark.createDataFrame([("the",), ("and",)], "word string")
+    short = {r["i"]: r["tokens"] for r in C.tokenize(texts, stop, ["i"]).collect()}
+    monkeypatch.setattr(C, "MAX_INLINE_STOP_WORDS", 1)
+    assert {r["i"]: r["tokens"] for r in C.tokenize(texts, stop, ["i"]).collect()} == short
+    assert short == {0: ["cell", "gene"], 1: [], 2: [], 3: []}
+
+
+def test_blocks_of_several_tiles_lose_no_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(D, "PAIR_CHUNK", 50)
+    monkeypatch.setattr(D, "SPREAD_ROWS", 20)
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("ab") for _ in range(rng.randint(3, 9))) for _ in range(120)]
+    df = spark.createDataFrame([("b", i, t) for i, t in enumerate(texts)], "block string, pos long, text string")
+    got = D.similar_pairs(df, "block", "pos", "text", str(tmp_path / "s")).select("earlier", "later").collect()
+    want = {(i, j) for j in range(120) for i in range(j) if brute.similarity(texts[i], texts[j]) >= 0.5}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
