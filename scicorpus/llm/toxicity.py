@@ -96,30 +96,43 @@ def find_marks(texts: list[str], toxic: list[int]) -> list[str]:
 
 
 def _windows(texts: list[str], toxic: list[int], number: dict[str, int]):
-    """Stretches of tokens as (window, place, mark) triples, with the state of each token."""
-    where, states = [], []
+    """Stretches of tokens, which together hold every token of the texts once.
+
+    Returns marks as (window, place, mark) triples, the state of each token, and how often it
+    counts: 0 in the part of a window that no text fills.  Windows without marks differ in their
+    length only, so each length is one window that counts as often as it occurs.
+    """
+    where, states, counts = [], [], []
+    unmarked = Counter()
     for text, label in zip(texts, toxic, strict=True):
         words = text.lower().split()
-        marked = {i: ids for i, word in enumerate(words)
-                  if (ids := [number[f] for f in features(word) if f in number])}
-        # all windows that hold a mark, and the first of every document
-        for k in sorted({0, *(i // WINDOW for i in marked)}):
-            if len(words) < (k + 1) * WINDOW:
+        marked: dict[int, list[tuple[int, int]]] = {}
+        for i, word in enumerate(words):
+            if ids := [number[f] for f in features(word) if f in number]:
+                marked.setdefault(i // WINDOW, []).extend((i % WINDOW, mark) for mark in ids)
+        for k in range(-(-len(words) // WINDOW)):
+            length = min(WINDOW, len(words) - k * WINDOW)
+            if k not in marked:
+                unmarked[length] += 1
                 continue
             state = np.zeros(WINDOW, np.int8)
-            for i in range(k * WINDOW, (k + 1) * WINDOW):
-                for mark in marked.get(i, ()):
-                    where.append((len(states), i - k * WINDOW, mark))
-                    state[i - k * WINDOW] = label
+            for place, mark in marked[k]:
+                where.append((len(states), place, mark))
+                state[place] = label
             states.append(state)
-    return np.array(where, np.int64).reshape(-1, 3), np.array(states, np.int64).reshape(-1, WINDOW)
+            counts.append(np.arange(WINDOW) < length)
+    for length, n in sorted(unmarked.items()):
+        states.append(np.zeros(WINDOW, np.int8))
+        counts.append(n * (np.arange(WINDOW) < length))
+    return (np.array(where, np.int64).reshape(-1, 3), np.array(states, np.int64).reshape(-1, WINDOW),
+            np.array(counts, np.float64).reshape(-1, WINDOW))
 
 
 def fit_chain(texts: list[str], toxic: list[int], steps: int = 80, rate: float = 0.3) -> Chain:
     """Fit the chain by gradient ascent on the likelihood of the labelled tokens."""
     texts, toxic = without_copies(texts, toxic)
     marks = find_marks(texts, toxic) if 0 < sum(toxic) < len(toxic) else []
-    where, states = _windows(texts, toxic, {name: i for i, name in enumerate(marks)})
+    where, states, counts = _windows(texts, toxic, {name: i for i, name in enumerate(marks)})
     if not marks or not len(where):
         return Chain()
     n = len(states)
@@ -128,13 +141,14 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 80, rate: float =
     theta = np.concatenate([np.full(len(marks), 2.0), [-4.0], [0.0, 0.0, 0.0]])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     seen = np.concatenate([np.bincount(mark, states[row, place], len(marks)), [states.sum()], _moves(
-        np.eye(2)[states][:, :-1, :, None] * np.eye(2)[states][:, 1:, None, :])])
+        np.eye(2)[states][:, :-1, :, None] * np.eye(2)[states][:, 1:, None, :], counts)])
     for step in range(1, steps + 1):
         moves = np.array([[0.0, theta[-3]], [theta[-2], theta[-1]]])
         toxic_score = np.full((n, WINDOW), theta[-4])
         np.add.at(toxic_score, (row, place), theta[mark])
-        one, pair = _forward_backward(toxic_score, moves)
-        expected = np.concatenate([np.bincount(mark, one[row, place], len(marks)), [one.sum()], _moves(pair)])
+        one, pair = _forward_backward(toxic_score, moves, counts > 0)
+        expected = np.concatenate([np.bincount(mark, one[row, place], len(marks)), [(one * counts).sum()],
+                                   _moves(pair, counts)])
         slope = (seen - expected) - 0.05 * theta * (np.arange(len(theta)) < len(marks))
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope ** 2
@@ -143,13 +157,16 @@ def fit_chain(texts: list[str], toxic: list[int], steps: int = 80, rate: float =
                  np.array([[0.0, theta[-3]], [theta[-2], theta[-1]]]))
 
 
-def _moves(pair: np.ndarray) -> np.ndarray:
-    total = pair.sum(axis=(0, 1))
+def _moves(pair: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    total = np.einsum("ntij,nt->ij", pair, counts[:, 1:])
     return np.array([total[0, 1], total[1, 0], total[1, 1]])
 
 
-def _forward_backward(toxic_score: np.ndarray, moves: np.ndarray):
-    """Probabilities of a toxic token, and of each pair of neighbouring states, in all windows."""
+def _forward_backward(toxic_score: np.ndarray, moves: np.ndarray, filled: np.ndarray):
+    """Probabilities of a toxic token, and of each pair of neighbouring states, in all windows.
+
+    They hold for the ``filled`` places, on which the others, all at the end, have no influence.
+    """
     n, length = toxic_score.shape
     emit = np.stack([np.ones((n, length)), np.exp(np.clip(toxic_score, -30, 30))], axis=2)
     step = np.exp(np.clip(moves, -30, 30))
@@ -161,6 +178,7 @@ def _forward_backward(toxic_score: np.ndarray, moves: np.ndarray):
     for t in range(length - 2, -1, -1):
         behind[:, t] = (behind[:, t + 1] * emit[:, t + 1]) @ step.T
         behind[:, t] /= behind[:, t].sum(axis=1, keepdims=True)
+        behind[~filled[:, t + 1], t] = 1.0
     both = ahead * behind
     pair = ahead[:, :-1, :, None] * step * (emit[:, 1:] * behind[:, 1:])[:, :, None, :]
     return both[..., 1] / both.sum(axis=2), pair / pair.sum(axis=(2, 3), keepdims=True)

@@ -212,6 +212,25 @@ def test_toxic_words_are_found_in_new_texts(spark):
     assert {texts[200][a:b] for a, b in zip(row.starts, row.ends)} <= {"vilez", "nastyq"} and row.starts
 
 
+def test_short_texts_and_last_windows_are_learnt_from():
+    r = random.Random(6)
+
+    def text(n: int, toxic: int) -> str:  # made-up comments; the toxic word comes last
+        return " ".join([f"garden{r.randint(0, 10**6)}" for _ in range(n)] + ["vilez"] * toxic)
+
+    for n in (10, toxicity.WINDOW + 10):
+        toxic = [int(i % 4 == 0) for i in range(200)]
+        tagger = toxicity.Tagger(toxicity.fit_chain([text(n, bad) for bad in toxic], toxic))
+        assert max(tagger.tag(text(n, 1))[1], default=0) > 0.7
+        assert max(tagger.tag(text(n, 0))[1], default=0) < 0.3
+
+
+def test_each_token_counts_once_in_training():
+    texts = ["", "a b", " ".join("b" * 100), " ".join("a" * 60)]
+    where, states, counts = toxicity._windows(texts, [0, 1, 0, 1], {"a": 0})
+    assert counts.sum() == 162 and len(where) == states.sum() == 61
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("false")
     chain = toxicity.Chain()
