@@ -25,6 +25,8 @@ from .tables import documents, map_batches, text_or_empty
 
 #: labelled documents that a model is fitted on at most
 MAX_TRAINING_DOCUMENTS = 8_000
+#: words by which copies of a text are recognised
+KNOWN_WORDS = 8
 #: characters of the word beginnings that serve as features
 BEGINNINGS = range(3, 9)
 #: evidence (log-likelihood ratio) and share of toxic documents that a mark needs
@@ -54,19 +56,24 @@ class Chain:
 
 
 def without_copies(texts: list[str], toxic: list[int]) -> tuple[list[str], list[int]]:
-    """Drop texts that mostly repeat earlier ones.
+    """Drop texts that mostly repeat one earlier text.
 
     The rare words of a toxic text with many copies would look like marks.  Each text is known
-    by the hashes of a few of its longer words, the same ones for near copies.
+    by the hashes of a few of its longer words, the same ones for near copies; a text with too
+    few of them is known by shorter words too.
     """
-    seen: set[int] = set()
-    kept = []
-    for text, label in zip(texts, toxic, strict=True):
-        known = set(sorted({crc32(word.encode()) for word in text.split() if len(word) > 5})[:8])
-        if 2 * len(known & seen) <= len(known):
-            kept.append((text, label))
-        seen |= known
-    return [text for text, _ in kept], [label for _, label in kept]
+    hashes = [sorted({(len(word) <= 5, crc32(word.encode())) for word in text.split()})[:KNOWN_WORDS] for text in texts]
+    number = {word: i for i, word in enumerate(set().union(*hashes), 1)}
+    known = np.zeros((len(texts), KNOWN_WORDS), np.int64)  # 0 stands for no word
+    for row, own in zip(known, hashes, strict=True):
+        row[:len(own)] = [number[word] for word in own]
+    kept, own = [], np.zeros(len(number) + 1, bool)
+    for i, row in enumerate(known):
+        own[row[row > 0]] = True
+        if 2 * own[known[:i]].sum(axis=1).max(initial=0) <= np.count_nonzero(row):
+            kept.append(i)
+        own[row] = False
+    return [texts[i] for i in kept], [toxic[i] for i in kept]
 
 
 def find_marks(texts: list[str], toxic: list[int]) -> list[str]:

@@ -231,6 +231,15 @@ def test_each_token_counts_once_in_training():
     assert counts.sum() == 162 and len(where) == states.sum() == 61
 
 
+def test_only_copies_of_one_text_leave_the_training_set():
+    r = random.Random(7)
+    vocabulary = [f"garden{i}" for i in range(3000)]
+    unlike = [" ".join(r.sample(vocabulary, 30)) for _ in range(200)]
+    short = ["you are vilez", "that was vilez again", "so vilez"]  # made-up comments
+    texts = unlike + short + [text + " end" for text in unlike[:50]]
+    assert toxicity.without_copies(texts, [0] * len(texts))[0] == unlike + short
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("false")
     chain = toxicity.Chain()
