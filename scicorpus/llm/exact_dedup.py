@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import WHITE_SPACE, Scratch, documents, text_or_empty
+from .tables import WHITE_SPACE, Scratch, documents, pick_rows, text_or_empty, with_row_keys
 
 
 def normalised(text: str = "text") -> Column:
@@ -86,15 +86,13 @@ def _with_exact_texts(texts: DataFrame, collided: DataFrame, digest) -> DataFram
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without its exact copies, all columns kept.
 
-    A row repeated whole, ``doc_id`` included, stays once.
+    Rows are told apart by themselves, so different texts stay even if they share a ``doc_id``
+    or have none.  A row repeated whole stays once.
     """
-    verdicts = exact_groups(docs)
-    stay = verdicts.where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
-    stay = stay.select(F.col("doc_id").alias("_stay_id"), F.col("n").alias("_stay_n"))
-    joined = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_stay_id"))).drop("_stay_id")
-    single = joined.where("_stay_n = 1").drop("_stay_n")
-    several = joined.where("_stay_n > 1").drop("_stay_n")
-    return single.unionByName(several.dropDuplicates(["doc_id"]))
+    rows = with_row_keys(docs)
+    verdicts = exact_groups(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    stay = verdicts.where("kept").groupBy("doc_id._row").agg(F.count("*").alias("_n"))
+    return pick_rows(rows, stay).select(*docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

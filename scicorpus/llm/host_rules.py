@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Scratch, documents, map_batches, text_or_empty
+from .tables import Scratch, documents, map_batches, text_or_empty, with_row_keys
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -130,9 +130,13 @@ def judge_documents(docs: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFra
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject, all columns kept."""
-    rejected = judge_documents(docs).where("not kept").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    """``docs`` without the documents that the rules reject, all columns kept.
+
+    Each row is judged by itself, also where rows share a ``doc_id`` or have none.
+    """
+    rows = with_row_keys(docs)
+    rejected = judge_documents(rows.select(F.col("_row").alias("doc_id"), "text", "source")).where("not kept")
+    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def host_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from ..session import ship_package
-from .tables import Scratch, documents, text_or_empty
+from .tables import Scratch, documents, pick_rows, text_or_empty, with_row_keys
 
 #: weights of the sources in order of their names, repeated as needed
 WEIGHTS = (5, 2, 1)
@@ -161,15 +161,13 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, all columns kept.
-
-    Rows that share a ``doc_id`` appear equally often.
-    """
-    times = (mix_documents(docs).groupBy(F.col("doc_id").alias("_mixed"))
-             .agg(F.max("times").alias("_times")).where("_times > 0"))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_mixed")))
-            .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-            .drop("_mixed", "_times"))
+    """The mix itself: each row of ``docs`` as often as it is taken, all columns kept."""
+    rows = with_row_keys(docs)
+    times = (mix_documents(rows.select(F.col("_row").alias("doc_id"), "text", "source"))
+             .groupBy(F.col("doc_id").alias("_row"))
+             .agg(F.count("*").alias("_n"), F.sum("times").cast("int").alias("_times")).where("_times > 0"))
+    return (pick_rows(rows, times).withColumn("_times", F.explode(F.sequence(F.lit(1), "_times")))
+            .select(*docs.columns))
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

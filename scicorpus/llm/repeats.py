@@ -182,11 +182,17 @@ def _settle(ranges: DataFrame, scratch: Scratch, name: str) -> tuple[DataFrame,
     return marks, kinds.join(groups, "anchor").drop("n", "around1", "around2")
 
 
+def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``doc_id`` and ``text_md5``) and their texts; ids may be null."""
+    texts = docs.select(F.col("doc_id").alias("_id"), F.unhex(F.md5(utf8())).alias("_md5"), utf8().alias("text"))
+    return texts.join(rows, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_md5") == F.col("text_md5")))
+
+
 def _cut_strings(docs: DataFrame, texts: DataFrame, open_ranges: DataFrame, window: int) -> DataFrame:
     """The bytes around the anchors in question, read from the texts."""
     wanted = (open_ranges.groupBy("row").agg(*(F.collect_list(c).alias(c) for c in ("first", "last", "common", "anchor", "n_group")))
               .join(texts.select("row", "doc_id", "text_md5"), "row"))
-    joined = docs.select("doc_id", F.unhex(F.md5(utf8())).alias("text_md5"), utf8().alias("text")).join(wanted, ["doc_id", "text_md5"])
+    joined = _with_texts(docs, wanted)
 
     def cut(batch: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {name: [] for name in ("row", *names, "string")}
@@ -305,7 +311,7 @@ def remove_repeats(docs: DataFrame, window: int = REPEAT_BYTES, size: int = ANCH
     marks = repeated_ranges(docs, texts, scratch, window, size, max_group)
     partly = (marks.groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
               .join(texts.where("not whole").select("row", "doc_id", "text_md5"), "row"))
-    joined = docs.select("doc_id", F.unhex(F.md5(utf8())).alias("text_md5"), utf8().alias("text")).join(partly, ["doc_id", "text_md5"])
+    joined = _with_texts(docs, partly)
 
     def cut(batch: dict[str, list]) -> dict[str, list]:
         out: dict[str, list] = {"row": batch["row"], "n_removed": [], "n_spans": [], "kept_sha": [], "kept": []}

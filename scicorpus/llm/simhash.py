@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import Scratch, documents, map_batches, utf8
+from .tables import Scratch, documents, map_batches, pick_rows, utf8, with_row_keys
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -103,14 +103,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept.
 
-    Documents without words are not near-duplicates of anything worth keeping apart: they are
-    one group too.  A ``doc_id`` that occurs more than once keeps one row.
+    The one with the smallest ``doc_id`` stays.  Documents without words are not near-duplicates
+    of anything worth keeping apart: they are one group too.  Rows are told apart by themselves,
+    so different texts stay even if they share a ``doc_id`` or have none.
     """
-    stay = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    stay = stay.groupBy(F.col("doc_id").alias("_stay_id")).agg(F.count("*").alias("_stay_n"))
-    joined = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_stay_id"))).drop("_stay_id")
-    several = joined.where("_stay_n > 1").dropDuplicates(["doc_id"])
-    return joined.where("_stay_n = 1").unionByName(several).drop("_stay_n")
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("_row"), "component_id").agg(F.count("*").alias("_n"))
+    stay = (groups.join(rows.select("_row", "doc_id").distinct(), "_row")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row", "_n")).alias("first")))
+    return pick_rows(rows, stay.select("first._row", "first._n")).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

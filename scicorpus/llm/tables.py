@@ -69,6 +69,22 @@ def arrow_schema(schema: str) -> pa.Schema:
                       (field.split() for field in schema.split(","))])
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, 128 bits of hash over all columns.
+
+    Ids may be null or repeated; only rows that are equal in all columns share a key, and a row
+    has the same one each time it is read.
+    """
+    values = [value for name in docs.columns for value in (F.col(name).isNull(), F.col(name))]
+    return docs.withColumn("_row", F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (0, 1))))
+
+
+def pick_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``rows`` for each row of ``chosen``, whose ``_n`` says how many equal ones there are."""
+    joined = rows.join(chosen, "_row")
+    return joined.where("_n = 1").unionByName(joined.where("_n > 1").dropDuplicates(["_row"]))
+
+
 class Scratch:
     """Intermediate tables of one run, in a folder of its own on shared storage.
 

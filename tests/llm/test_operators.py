@@ -240,6 +240,24 @@ def test_only_copies_of_one_text_leave_the_training_set():
     assert toxicity.without_copies(texts, [0] * len(texts))[0] == unlike + short
 
 
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    r = random.Random(8)
+    texts = [" ".join(f"w{r.randint(0, 10**6)}" for _ in range(80)) for _ in range(40)]
+    rows = [(None if i % 2 else 7, text, "a") for i, text in enumerate(texts)]
+    df = spark.createDataFrame([*rows, *rows[:4], (7, "short", "a"), (None, "short", "a")], "doc_id long, text string, source string")
+    for kept in (exact_dedup.drop_exact_copies(df), simhash.keep_one_of_each(df)):
+        assert sorted(row.text for row in kept.collect()) == sorted([*texts, "short"])
+    assert sorted(row.text for row in host_rules.drop_rejected(df).collect()) == sorted(texts + texts[:4])
+    taken = sum(row.taken for row in mixing.mix_documents(df).collect())
+    assert abs(mixing.repeat_documents(df).agg(F.sum(mixing.n_words())).first()[0] - taken) <= 80
+
+
+def test_repeats_in_rows_without_ids_are_removed(spark):
+    shared = "".join(random.Random(9).choices("abcdefgh ", k=500))
+    df = spark.createDataFrame([(None, "x" + shared), (None, shared + "y"), (1, "z" + shared + "z")], "doc_id long, text string")
+    assert [row.n_removed for row in repeats.remove_repeats(df).collect()] == [500] * 3
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("false")
     chain = toxicity.Chain()
