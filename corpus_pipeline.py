@@ -35,8 +35,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the mix into sequences of 2,048 tokens, with the token ids to train on."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

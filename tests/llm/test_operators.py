@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -258,6 +259,13 @@ def test_repeats_in_rows_without_ids_are_removed(spark):
     assert [row.n_removed for row in repeats.remove_repeats(df).collect()] == [500] * 3
 
 
+def test_packed_sequences_hold_their_tokens(spark, docs):
+    import corpus_pipeline
+
+    packed = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    assert packed and all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in packed)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("false")
     chain = toxicity.Chain()
