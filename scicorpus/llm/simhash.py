@@ -10,6 +10,7 @@ compared, and the links are followed to connected components.
 
 from __future__ import annotations
 
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,10 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     With an even radius, fingerprints that meet at a value are all within the radius of each
     other, so each is linked to the first of them only and no group is written out as pairs.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("the radius must be 0 or 2 bits")
     if max_bits == 0:
         return classes.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where("false")
+    if max_bits != 2:
+        return _links_of_any_radius(classes, max_bits)
     flips = F.array(*(F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)), F.lit(0))
     met = (classes.select("fp", F.explode(flips).alias("flip"))
            .select(F.col("fp").bitwiseXOR(F.col("flip")).alias("value"), "flip")
@@ -79,6 +80,22 @@ def near_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)))
 
 
+def _links_of_any_radius(classes: DataFrame, max_bits: int) -> DataFrame:
+    """The same links where more, or fewer, than one bit may be flipped on both ways.
+
+    With an odd radius one of two fingerprints takes the shorter half of the way, so all that
+    meet are linked to one that did.
+    """
+    near = max_bits // 2
+    masks = [(sum(1 << i if i < 63 else -(1 << 63) for i in bits), n <= near)
+             for n in range(max_bits - near + 1) for bits in combinations(range(64), n)]
+    masks = classes.sparkSession.createDataFrame(masks, "flip long, near boolean")
+    met = (classes.select("fp").crossJoin(F.broadcast(masks))
+           .groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("value"))
+           .agg(F.min(F.when(F.col("near"), F.col("fp"))).alias("a"), F.collect_list("fp").alias("fps")))
+    return met.where("a is not null").select("a", F.explode("fps").alias("b")).where("a <> b")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of each row of ``docs``.
 

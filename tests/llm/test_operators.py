@@ -266,6 +266,25 @@ def test_packed_sequences_hold_their_tokens(spark, docs):
     assert packed and all((len(row.ids), zlib.crc32(row.ids)) == (4 * row.length, row.ids_crc32) for row in packed)
 
 
+def test_links_of_other_radii_connect_all_near_pairs(spark):
+    r = random.Random(10)
+    fps = [r.getrandbits(64) for _ in range(10)]
+    for _ in range(40):
+        fps.append(r.choice(fps) ^ sum(1 << i for i in r.sample(range(64), r.randint(1, 4))))
+    fps = sorted({fp - (fp >> 63 << 64) for fp in fps})
+
+    def groups(links):
+        root = {fp: fp for fp in fps}
+        for a, b in links:
+            root = {fp: root[a] if top == root[b] else top for fp, top in root.items()}
+        return {frozenset(fp for fp in fps if root[fp] == top) for top in root.values()}
+
+    for bits in (1, 3):
+        near = {(a, b) for a in fps for b in fps if a != b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
+        links = {tuple(row) for row in simhash.near_links(spark.createDataFrame([(fp,) for fp in fps], "fp long"), bits).collect()}
+        assert links <= near and groups(links) == groups(near)
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.where("false")
     chain = toxicity.Chain()
