@@ -12,12 +12,13 @@
    are written.
 
 So many bands are taken that a pair at the threshold is missed once in a hundred million times.
+Sets take more room than texts, so they are made again for the classes that share a band only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ def band_values(sets: list[np.ndarray], bands: int) -> np.ndarray:
 
 
 def signed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n, digest, bands, shingles`` of each row of ``docs``."""
+    """``doc_id, key, n, digest, bands`` of each row of ``docs``: ``n`` and ``digest`` are those of its set."""
     bands = n_bands(percent)
 
     def sign(batch: dict[str, list]) -> dict[str, list]:
@@ -101,13 +102,26 @@ def signed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if filled:
             for i, row in zip(filled, band_values([sets[i] for i in filled], bands).view(np.int64).tolist(), strict=True):
                 values[i] = row
-        packed = [s.tobytes() for s in sets]
-        return {"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "digest": [xxh128_digest(p) for p in packed],
-                "bands": values, "shingles": packed}
+        return {"doc_id": batch["doc_id"], "key": batch["key"], "n": [len(s) for s in sets],
+                "digest": [xxh128_digest(s) for s in sets], "bands": values}
 
     id_type = "long" if dict(docs.dtypes)["doc_id"] == "bigint" else "string"
-    return map_batches(docs.select("doc_id", utf8().alias("text")), sign,
-                       f"doc_id {id_type}, n long, digest binary, bands array<long>, shingles binary")
+    return map_batches(_keyed_texts(docs), sign, f"doc_id {id_type}, key binary, n long, digest binary, bands array<long>")
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.unhex(F.md5(utf8())).alias("key"), utf8().alias("text"))
+
+
+def sets_of(nodes: DataFrame, docs: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """``node, shingles`` of ``nodes``, which has the id and key of one document of each class."""
+    texts = _keyed_texts(docs).join(nodes.withColumnRenamed("doc_id", "of"), "key")
+    texts = texts.where(F.col("doc_id").eqNullSafe(F.col("of"))).select("node", "text")
+    sets = scratch.keep(map_batches(texts, lambda batch: {
+        "node": batch["node"], "shingles": [shingle_set(text, words).tobytes() for text in batch["text"]]},
+        "node long, shingles binary"), "sets")
+    # only rows that are repeated as a whole are found twice
+    return sets if sets.count() == nodes.count() else scratch.keep(sets.dropDuplicates(["node"]), "sets-once")
 
 
 def _similar(shared, left, right, percent: int):
@@ -201,7 +215,7 @@ def _links_in_tile(percent: int):
     return compare
 
 
-def _compare_in_tiles(open_: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+def _compare_in_tiles(open_: DataFrame, reps: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components in the buckets of ``open_`` (``key, node, n, root``)."""
     parts = open_.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / TILE_CLASSES),
                                                 F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("parts"))
@@ -209,15 +223,20 @@ def _compare_in_tiles(open_: DataFrame, reps: DataFrame, percent: int) -> DataFr
              .withColumn("tile", F.pmod(F.xxhash64("node"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("key", "node", "n", "root", "tile", F.least("tile", "other").alias("lo"), F.greatest("tile", "other").alias("hi")))
-    return (tiles.join(reps.select("node", "bands", "shingles"), "node").groupBy("key", "lo", "hi")
+    return (tiles.join(reps.select("node", "bands"), "node").join(sets, "node").groupBy("key", "lo", "hi")
             .applyInArrow(_links_in_tile(percent), "a long, b long"))
 
 
-def similar_components(reps: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``node, root`` of all classes with links.  ``reps`` has ``node, n, bands, shingles`` of each class."""
+def similar_components(reps: DataFrame, find_sets: Callable[[DataFrame], DataFrame], percent: int,
+                       scratch: Scratch) -> DataFrame:
+    """``node, root`` of all classes with links.
+
+    ``reps`` has ``node, n, bands`` of each class; ``find_sets`` adds ``shingles`` to a table of nodes.
+    """
     met = reps.select("node", "n", F.explode("bands").alias("key"))
     shared = scratch.keep(met.groupBy("key").count().where("count > 1").select("key", "count"), "shared")
     buckets = scratch.keep(met.join(shared, "key"), "buckets")
+    sets = find_sets(buckets.select("node").distinct())
     links = roots = None
     for turn in range(3):
         known = buckets.withColumn("root", F.col("node")).withColumn("links", F.lit(0)) if roots is None else (
@@ -235,9 +254,9 @@ def similar_components(reps: DataFrame, percent: int, scratch: Scratch) -> DataF
                      .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
                      .select("hub.node", F.col("node").alias("other")).distinct())
             pairs = scratch.keep(pairs.select(F.col("node").alias("hub"), F.col("other").alias("node")), f"pairs{turn}")
-            found = _compare_with_hubs(pairs, reps.select("node", "shingles"), percent, scratch, turn)
+            found = _compare_with_hubs(pairs, sets, percent, scratch, turn)
         else:  # two classes alone in a bucket have been compared
-            found = _compare_in_tiles(known.where("count > 2").join(hubs.select("key"), "key", "left_semi"), reps, percent)
+            found = _compare_in_tiles(known.where("count > 2").join(hubs.select("key"), "key", "left_semi"), reps, sets, percent)
         found = scratch.keep(found, f"links{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
@@ -259,10 +278,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     scratch = Scratch(docs.sparkSession, "minhash")
     rows = scratch.keep(signed_sets(docs, words, percent).withColumn("row", F.monotonically_increasing_id()), "rows")
     filled = rows.where("n > 0")
-    classes = scratch.keep(filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "classes")
-    reps = scratch.keep(filled.select(F.col("row").alias("node"), "n", "bands", "shingles")
+    classes = scratch.keep(filled.groupBy("digest").agg(
+        F.min("row").alias("node"), F.min(F.struct("doc_id", "key")).alias("first"), F.min("doc_id").alias("first_id")), "classes")
+    reps = scratch.keep(filled.select(F.col("row").alias("node"), "n", "bands")
                         .join(classes.select("node"), "node", "left_semi"), "reps")
-    roots = similar_components(reps, percent, scratch)
+
+    def find_sets(nodes: DataFrame) -> DataFrame:
+        chosen = scratch.keep(classes.select("node", "first.*").join(nodes, "node"), "chosen")
+        return sets_of(chosen, docs, words, scratch)
+
+    roots = similar_components(reps, find_sets, percent, scratch)
     named = scratch.keep(classes.join(roots, "node", "left").select(
         "digest", "first_id", F.coalesce("root", "node").alias("root")), "named")
     firsts = scratch.keep(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "firsts")
