@@ -35,6 +35,8 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BAND, MISSED = 4, 1e-8
 #: pairs with hubs that a task compares, and classes and shingles of a tile
 HUB_PAIRS, TILE_CLASSES, TILE_SHINGLES = 2_000, 256, 1 << 22
+#: links (counted both ways) whose components one task can settle
+FINISH_LINKS = 1 << 18
 #: different shingles that a tile counts at once
 COLUMNS = 1 << 14
 
@@ -260,7 +262,7 @@ def similar_components(reps: DataFrame, find_sets: Callable[[DataFrame], DataFra
         found = scratch.keep(found, f"links{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
-            roots = connected_components(links, Scratch(scratch.spark, "minhash-components"))
+            roots = connected_components(links, Scratch(scratch.spark, "minhash-components"), FINISH_LINKS)
     return roots if roots is not None else reps.select("node", F.col("node").alias("root")).where("false")
 
 
