@@ -27,14 +27,21 @@ def output_name(member) -> F.Column:
     return F.replace(F.substring_index(col, "/", -1), F.lit(".xml"), F.lit(".json"))
 
 
-def member_lookup(members: DataFrame, start: int = 0, end: int = 10, snapshot: str = SNAPSHOT) -> DataFrame:
-    """(batch, member, position, status) of the winning entry of each baseline path."""
-    narrow = baseline_members(members, start, end, snapshot).select(
-        "batch", "member", "position", decode_status(F.col("content")).alias("_st"))
+def winning_entries(entries: DataFrame) -> DataFrame:
+    """(batch, member, position, status) of the last entry under each path.
+
+    ``entries`` has ``batch, position, member, content``; ``batch`` names the archive they are in.
+    """
+    narrow = entries.select("batch", "member", "position", decode_status(F.col("content")).alias("_st"))
     best = narrow.groupBy("batch", "member").agg(F.max_by(F.struct("position", "_st"), "position").alias("_w"))
     return best.select("batch", "member", F.col("_w.position").alias("position"), F.col("_w._st").alias("_st"))
 
 
+def member_lookup(members: DataFrame, start: int = 0, end: int = 10, snapshot: str = SNAPSHOT) -> DataFrame:
+    """(batch, member, position, status) of the winning entry of each baseline path."""
+    return winning_entries(baseline_members(members, start, end, snapshot))
+
+
 def listed_member_status(manifest: DataFrame, lookup: DataFrame) -> DataFrame:
     """(batch, seq, member, status, position) for every manifest line."""
     joined = manifest.join(lookup, ["batch", "member"], "left")
@@ -45,12 +52,17 @@ def listed_member_status(manifest: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.select("batch", "seq", "member", status.alias("status"), "position")
 
 
-def fetch_content(members: DataFrame, needed: DataFrame, start: int = 0, end: int = 10,
-                  snapshot: str = SNAPSHOT) -> DataFrame:
+def entry_content(entries: DataFrame, needed: DataFrame) -> DataFrame:
     """(batch, position, content) for the distinct (batch, position) keys of ``needed``."""
     keys = needed.select("batch", "position").distinct()
-    base = baseline_members(members, start, end, snapshot).select("batch", "position", "content")
-    return base.join(keys, ["batch", "position"], "left_semi").dropDuplicates(["batch", "position"])
+    return (entries.select("batch", "position", "content").join(keys, ["batch", "position"], "left_semi")
+            .dropDuplicates(["batch", "position"]))
+
+
+def fetch_content(members: DataFrame, needed: DataFrame, start: int = 0, end: int = 10,
+                  snapshot: str = SNAPSHOT) -> DataFrame:
+    """``entry_content`` of the selected baseline archives."""
+    return entry_content(baseline_members(members, start, end, snapshot), needed)
 
 
 def manifest_join(manifest: DataFrame, members: DataFrame, start: int = 0, end: int = 10,

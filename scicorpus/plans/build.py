@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.jsonl import encode_text_line_udf
 from ..operators import extraction as X
 from ..operators import selection as S
+from ..operators.alignment import word_losses
 from ..operators.ordering import dense_rank_within, next_fit_shards
 from ..operators.sharding import DEFAULT_CAP, check_shard_files, write_jsonl_shards
 from ..sources import archives as A
@@ -102,40 +103,66 @@ def readable_text_job(spark: SparkSession, tables: str) -> DataFrame:
     return run.finish(out.select("archive", "position", "member", "text"))
 
 
+def extraction_loss_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each article's readable text the build's own rendering loses, to choose between them.
+
+    One row per decodable, well-formed entry.  ``lost_words`` of the readable text are missing from
+    the build's text; ``moved_words`` are there in another order; ``added_words`` are the build's
+    only, most of them made of two words run together.  ``longest_lost`` is the longest stretch of
+    lost words, which tells whole lost passages from scattered words.
+    """
+    run = JobRun(spark, "extraction_loss")
+    built = X.article_text(_ok_members(spark, tables)).withColumnRenamed("text", "built").drop("abstract", "body")
+    both = X.readable_text(built).where(F.col("text").isNotNull()).select("archive", "position", "member", "text", "built")
+    losses = word_losses(both, "text", "built")
+    return run.finish(losses.select(
+        "archive", "position", "member", F.col("words").alias("readable_words"), F.col("other_words").alias("build_words"),
+        F.col("lost").alias("lost_words"), F.col("moved").alias("moved_words"), F.col("added").alias("added_words"),
+        "longest_lost", F.try_divide("lost", "words").alias("lost_share")))
+
+
 # ---------------------------------------------------------------------------------------
 # Building records
 
 
-def extract_records(file_lists: DataFrame, members: DataFrame, start: int, end: int,
-                    readable: bool, licensed_only: bool):
-    """(records before name collapse, per-line outcome) for a batch range.
+def extract_listed(manifest: DataFrame, entries: DataFrame, readable: bool) -> DataFrame:
+    """The outcome of each manifest line (``batch, seq, member``) and its text.
 
-    The outcome table has one row per manifest line with status ``missing_file``,
-    ``empty_file``, ``error``, ``no_content`` or ``ok``.
+    ``entries`` has ``batch, position, member, content`` of the archives; ``batch`` may be any
+    name that an archive shares with its list.  ``status`` is ``missing_file``, ``empty_file``,
+    ``error``, ``no_content`` or ``ok``.
     """
-    lists = M.license_filter(file_lists) if licensed_only else file_lists
-    manifest = M.read_manifests(lists, start, end)
-    status = S.listed_member_status(manifest, S.member_lookup(members, start, end))
+    status = S.listed_member_status(manifest, S.winning_entries(entries))
     readable_lines = status.where(F.col("status") == "readable").drop("status")
-    content = S.fetch_content(members, readable_lines, start, end)
+    content = S.entry_content(entries, readable_lines)
     lines = (readable_lines.join(content, ["batch", "position"])
              .select("batch", "seq", "member", "position", A.decoded_text(F.col("content")).alias("xml")))
     texts = X.readable_text(lines) if readable else X.article_text(lines)
-    texts = texts.select("batch", "seq", "member", "position", "text")
-    outcome = (status.join(texts.select("batch", "seq", "text"), ["batch", "seq"], "left")
-               .withColumn("status", F.when(F.col("status") != "readable", F.col("status"))
-                           .when(F.coalesce(F.col("text"), F.lit("")) == "", F.lit("no_content"))
-                           .otherwise(F.lit("ok"))))
-    return outcome
+    return (status.join(texts.select("batch", "seq", "text"), ["batch", "seq"], "left")
+            .withColumn("status", F.when(F.col("status") != "readable", F.col("status"))
+                        .when(F.coalesce(F.col("text"), F.lit("")) == "", F.lit("no_content"))
+                        .otherwise(F.lit("ok"))))
 
 
-def collapse_names(records: DataFrame) -> DataFrame:
-    """One record per (batch, output name): the greatest seq wins."""
+def extract_records(file_lists: DataFrame, members: DataFrame, start: int, end: int,
+                    readable: bool, licensed_only: bool) -> DataFrame:
+    """The outcome of each line of the baseline file lists of a batch range."""
+    lists = M.license_filter(file_lists) if licensed_only else file_lists
+    return extract_listed(M.read_manifests(lists, start, end), A.baseline_members(members, start, end), readable)
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """(batch, name, seq, member, text): of records with the same output name, the greatest seq."""
     named = records.withColumn("name", S.output_name("member"))
     best = named.groupBy("batch", "name").agg(
         F.max_by(F.struct("seq", "member", "text"), "seq").alias("_w"))
-    return best.select("batch", "name", "_w.seq",
-                       F.concat(F.lit("xml_files/"), F.col("_w.member")).alias("filepath"), "_w.text")
+    return best.select("batch", "name", "_w.seq", "_w.member", "_w.text")
+
+
+def collapse_names(records: DataFrame) -> DataFrame:
+    """One record per (batch, output name), with the path it is staged under."""
+    return latest_records(records).select("batch", "name", "seq",
+                                          F.concat(F.lit("xml_files/"), F.col("member")).alias("filepath"), "text")
 
 
 def keep_by_batch(df: DataFrame, path: str, schema: str) -> DataFrame:
@@ -254,13 +281,13 @@ def corpus_counts_job(spark: SparkSession, tables: str, start: int = 0, end: int
 # Shards
 
 
-def shard_records(records: DataFrame, cap: int, scratch: str) -> DataFrame:
-    """(batch, new_shard, pos, name, line): records ordered by name, packed by next-fit."""
-    encoded = records.select("batch", "name", encode_text_line_udf(F.col("text")).alias("line"))
+def shard_records(records: DataFrame, cap: int, scratch: str, order: tuple[str, ...] = ("name",)) -> DataFrame:
+    """(batch, new_shard, pos, ``order``, line): records in order, packed by next-fit."""
+    encoded = records.select("batch", *order, encode_text_line_udf(F.col("text")).alias("line"))
     encoded = encoded.withColumn("size", F.octet_length("line").cast("bigint"))
-    packed = next_fit_shards(encoded, "batch", ["name"], "size", cap, "new_shard", scratch + "/pack")
-    placed = dense_rank_within(packed, ["batch", "new_shard"], ["name"], "pos", scratch + "/pos")
-    return placed.select("batch", "new_shard", "pos", "name", "line")
+    packed = next_fit_shards(encoded, "batch", list(order), "size", cap, "new_shard", scratch + "/pack")
+    placed = dense_rank_within(packed, ["batch", "new_shard"], list(order), "pos", scratch + "/pos")
+    return placed.select("batch", "new_shard", "pos", *order, "line")
 
 
 def _build_job(name: str, spark: SparkSession, tables: str, start: int, end: int, readable: bool,
