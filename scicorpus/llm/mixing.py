@@ -5,8 +5,8 @@ documents should appear: a whole number of times, plus once more with the fracti
 probability.  Independent draws would miss the target by chance.  The cube method moves the
 probabilities of a few documents at a time along directions that change neither the expected
 number of words nor the expected number of documents, until each is 0 or 1.  Each group of
-documents leaves at most two undecided; these meet in further groups, and the last two of a
-source are settled so that its word total comes closest to the target.
+documents leaves at most two undecided; these meet in further groups.  The last two of a source
+may be long, so a few others of the last group change sides to bring its words to the target.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE, MAX_REPEAT = 1.5, 2.0
 #: documents whose probabilities one task moves together
 GROUP_DOCUMENTS = 1_000
+#: documents that a group leaves undecided
+LEFT_OVER = 20
 EPSILON = 1e-9
 
 
@@ -86,33 +88,55 @@ def flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return chance
 
 
-def landing(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Decide the last documents so that their words come closest to the expected number."""
-    left = np.flatnonzero((chance > 0) & (chance < 1))
-    wanted = float(size[left] @ chance[left])
-    options = [[(k >> i) & 1 for i in range(len(left))] for k in range(1 << len(left))]
-    chance = chance.copy()
-    chance[left] = min(options, key=lambda taken: abs(float(size[left] @ np.array(taken, float)) - wanted))
-    return chance
+def landing(size: np.ndarray, chance: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Decide the last documents, then correct the number of words that this costs or adds.
+
+    ``start`` holds the chances before the flight.  Those documents that were undecided then may
+    change sides, the one that helps most first, until none brings the words closer to the
+    expected number.
+    """
+    moving = np.flatnonzero((start > 0) & (start < 1))
+    taken = np.round(chance)
+    off = float(size @ taken - size @ start)
+    while len(moving):
+        change = np.where(taken[moving] > 0, -size[moving], size[moving])
+        best = int(np.argmin(np.abs(off + change)))
+        if abs(off + change[best]) > abs(off) - 0.5:
+            break
+        taken[moving[best]] = 1 - taken[moving[best]]
+        off += float(change[best])
+    return taken
 
 
-def _decide(last: bool):
-    def decide(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["draw", "row"], ignore_index=True)
-        size, chance = group["size"].to_numpy(), group["chance"].to_numpy()
-        chance = flight(size, chance)
-        group["chance"] = landing(size, chance) if last else chance
+def _decide(group: pd.DataFrame) -> pd.DataFrame:
+    """Move the chances of a group; the only group of a source is settled.
+
+    Other groups leave some documents of all but the greatest sizes for the last one to choose from.
+    """
+    group = group.sort_values(["draw", "row"], ignore_index=True)
+    size, start = group["size"].to_numpy(), group["chance"].to_numpy()
+    if group["parts"].iat[0] == 1:
+        group["chance"] = landing(size, flight(size, start), start)
         return group
-    return decide
+    left = np.flatnonzero((size > 0) & (start > 0) & (start < 1))
+    left = left[np.argsort(size[left], kind="stable")]
+    left = left[np.unique(np.linspace(0, 0.9 * len(left), LEFT_OVER, endpoint=False).astype(int))] if len(left) else left
+    moving = np.setdiff1d(np.arange(len(size)), left)
+    chance = start.copy()
+    chance[moving] = flight(size[moving], start[moving])
+    group["chance"] = chance
+    return group
 
 
 def sample_mix(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """``row, times``: how often each row of ``row, source, size, rate`` appears."""
+    """``row, extra``: whether each row of ``row, draw, source, size, rate`` appears once more than its rate's whole part.
+
+    ``draw`` stands for the document itself, so that the mix doesn't depend on how a table is split.
+    """
     ship_package(rows.sparkSession)
-    schema = "row long, source string, size long, chance double, draw long, part long"
+    schema = "row long, source string, size long, chance double, draw long, parts long, part long"
     whole = F.floor(F.col("rate") + EPSILON)
-    moving = rows.select("row", "source", "size", F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("chance"),
-                         F.xxhash64("row").alias("draw"))
+    moving = rows.select("row", "source", "size", F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("chance"), "draw")
     settled, turn = [], 0
     while True:
         counts = scratch.keep(moving.groupBy("source").agg(
@@ -120,9 +144,9 @@ def sample_mix(rows: DataFrame, scratch: Scratch) -> DataFrame:
         most = counts.agg(F.max("parts")).first()[0] or 1
         counts = counts.select(F.col("source").alias("of"), "parts")
         dealt = moving.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        dealt = dealt.withColumn("part", F.pmod(F.xxhash64("draw", F.lit(turn)), "parts")).drop("parts")
+        dealt = dealt.withColumn("part", F.pmod(F.xxhash64("draw", F.lit(turn)), "parts"))
         moved = scratch.keep(dealt.groupBy("source", "part")
-                             .applyInPandas(_decide(most == 1), schema).drop("part"), f"turn{turn}")
+                             .applyInPandas(_decide, schema).drop("part", "parts"), f"turn{turn}")
         open_ = (F.col("chance") > 0) & (F.col("chance") < 1)
         settled.append(moved.where(~open_))
         if most == 1:
@@ -154,7 +178,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     rated = (rows.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("rate", F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(most))), F.lit(0.0))))
     rated = scratch.keep(rated, "rated")
-    extra = sample_mix(rated.select("row", "source", "size", "rate"), scratch)
+    extra = sample_mix(rated.select("row", "draw", "source", "size", "rate"), scratch)
     times = F.floor(F.col("rate") + EPSILON) + F.col("extra")
     return rated.join(extra, "row").select(
         "doc_id", "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken"))

@@ -163,6 +163,20 @@ def test_mix_comes_near_its_targets(docs):
     assert Counter(map(tuple, mixed)) == Counter(map(tuple, mixing.mix_documents(docs).collect()))
 
 
+def test_mix_is_close_and_does_not_depend_on_splits(spark):
+    r = random.Random(6)
+    rows = [(i, " ".join("w" * (2000 if i % 97 == 0 else r.randint(1, 120))), "abc"[i % 7 % 3]) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [mixing.mix_documents(df.repartition(n)).collect() for n in (2, 12)]
+    assert Counter(map(tuple, mixes[0])) == Counter(map(tuple, mixes[1]))
+    taken, targets = Counter(), {}
+    for row in mixes[0]:
+        assert row.taken <= 2 * row.size
+        taken[row.source_size] += row.taken
+        targets[row.source_size] = row.target
+    assert all(taken[s] == pytest.approx(target, rel=0.001) for s, target in targets.items())
+
+
 def test_shards_are_even_and_edits_move_little(spark):
     df = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     placed = sharding.shard_documents(df, 8, 512).collect()
