@@ -218,12 +218,24 @@ def _links_in_tile(percent: int):
 
 
 def _compare_in_tiles(open_: DataFrame, reps: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components in the buckets of ``open_`` (``key, node, n, root``)."""
-    parts = open_.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / TILE_CLASSES),
-                                                F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("parts"))
-    tiles = (open_.join(parts, "key")
-             .withColumn("tile", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    """Links between components in the buckets of ``open_`` (``key, node, n, root``).
+
+    The members of a bucket's largest component are compared with the others only, and are sent
+    once for each tile of those.
+    """
+    def parts(classes, shingles):
+        return F.greatest(F.ceil(classes / TILE_CLASSES), F.ceil(shingles / TILE_SHINGLES)).cast("int")
+
+    sizes = open_.groupBy("key", "root").agg(F.count("*").alias("classes"), F.sum("n").alias("shingles"))
+    sizes = sizes.groupBy("key").agg(F.max(F.struct("classes", "shingles", "root")).alias("main"),
+                                     F.sum("classes").alias("classes"), F.sum("shingles").alias("shingles"))
+    sizes = sizes.select("key", F.col("main.root").alias("main"), parts(F.col("main.classes"), F.col("main.shingles")).alias("of_main"),
+                         parts(F.col("classes") - F.col("main.classes"), F.col("shingles") - F.col("main.shingles")).alias("of_others"))
+    in_main = F.col("root") == F.col("main")
+    tiles = (open_.join(sizes, "key")
+             .withColumn("tile", F.when(in_main, F.col("of_others") + F.pmod(F.xxhash64("node"), "of_main"))
+                         .otherwise(F.pmod(F.xxhash64("node"), "of_others")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("of_others") - 1 + F.when(in_main, 0).otherwise(F.col("of_main")))))
              .select("key", "node", "n", "root", "tile", F.least("tile", "other").alias("lo"), F.greatest("tile", "other").alias("hi")))
     return (tiles.join(reps.select("node", "bands"), "node").join(sets, "node").groupBy("key", "lo", "hi")
             .applyInArrow(_links_in_tile(percent), "a long, b long"))
