@@ -375,3 +375,30 @@ def test_blocks_of_several_tiles_lose_no_pair(spark, tmp_path, monkeypatch):
     got = D.similar_pairs(df, "block", "pos", "text", str(tmp_path / "s")).select("earlier", "later").collect()
     want = {(i, j) for j in range(120) for i in range(j) if brute.similarity(texts[i], texts[j]) >= 0.5}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_distances_above_their_limit_end_early():
+    r = random.Random(12)
+    texts = ["".join(r.choice("abcdé") for _ in range(r.randint(0, 128))) for _ in range(60)]
+    texts += [t[:k] + "x" + t[k + 1:] for t in texts[:20] for k in (3, 40)]
+    bank = PrefixBank(texts)
+    a, b = (x.ravel() for x in np.meshgrid(np.arange(len(texts)), np.arange(len(texts))))
+    exact = bank.distances(a, b)
+    most = np.array([r.randint(0, 128) for _ in a])
+    bounded = bank.distances(a, b, most)
+    assert ((bounded == exact) | ((exact > most) & (bounded > most))).all()
+
+
+def test_ordered_scan_keeps_what_the_sequential_rule_keeps():
+    r = random.Random(13)
+    texts = ["".join(r.choice("abcdefgh ") for _ in range(40)) for _ in range(60)]
+    texts += ["".join(c if r.random() < 0.7 else "z" for c in r.choice(texts)) for _ in range(140)]
+    r.shuffle(texts)
+    kept, dropped = [], []
+    for text in texts:
+        dropped.append(any(1 - levenshtein(text, k) / max(len(text), len(k)) >= 0.5 for k in kept))
+        if not dropped[-1]:
+            kept.append(text)
+    bank = PrefixBank(texts)
+    assert D.scan_in_order(bank).tolist() == dropped
+    assert bank.completed < len(texts) * (len(texts) - 1) / 2 / 4  # of all pairs, few are compared to the end
