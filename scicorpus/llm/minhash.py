@@ -11,8 +11,8 @@
    A pair is looked at in the first bucket it shares, and only links that join components
    are written.
 
-So many bands are taken that a pair at the threshold is missed once in a hundred million times.
-Sets take more room than texts, so they are made again for the classes that share a band only.
+Only pairs with two bands in common are compared on full sets, which spares most chance meetings.
+So many bands are taken that a pair at the threshold is missed once in ten million times.  Sets take more room than texts, so they are made again for the classes that share a band only.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from .hashing import joined_names
 from .tables import Scratch, documents, map_batches, utf8
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
-#: signature values of a band, and the chance to miss a pair at the threshold
-BAND, MISSED = 4, 1e-8
+#: signature values of a band, bands that a pair must share, and the chance to miss one at the threshold
+BAND, SHARED, MISSED = 4, 2, 1e-7
 #: pairs with hubs that a task compares, and classes and shingles of a tile
 HUB_PAIRS, TILE_CLASSES, TILE_SHINGLES = 2_000, 256, 1 << 22
 #: links (counted both ways) whose components one task can settle
@@ -72,7 +72,10 @@ def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 def n_bands(percent: int) -> int:
     """An even number of bands: half of least values, half of greatest."""
-    return 2 * math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND) / 2)
+    meets, bands = (percent / 100) ** BAND, SHARED
+    while sum(math.comb(bands, k) * meets**k * (1 - meets) ** (bands - k) for k in range(SHARED)) > MISSED:
+        bands += 2
+    return bands
 
 
 def band_values(sets: list[np.ndarray], bands: int) -> np.ndarray:
@@ -193,18 +196,31 @@ def _joining(pairs: Iterator[tuple[int, int]], roots: dict[int, int]) -> list[tu
     return joined
 
 
+_TILE = ["key", "lo", "hi", "tile", "node", "root", "n", "bands"]
+
+
+def _pairs_to_compare(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs of a tile that may be links and are not compared elsewhere."""
+    key, lo, hi = (table[c][0].as_py() for c in ("key", "lo", "hi"))
+    root, tile, n = (table[c].to_numpy() for c in ("root", "tile", "n"))
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+    left, right = np.flatnonzero(tile == lo), np.flatnonzero(tile == hi)
+    same = bands[left][:, None, :] == bands[right][None, :, :]
+    first = bands[left][np.arange(len(left))[:, None], same.argmax(axis=2)]
+    asked = (first == key) & (same.sum(axis=2) >= SHARED) & (root[left][:, None] != root[right])
+    asked &= 100 * np.minimum(n[left][:, None], n[right]) >= percent * np.maximum(n[left][:, None], n[right])
+    i, j = np.nonzero(asked)
+    return left[i], right[j]
+
+
+def _rows_to_compare(percent: int):
+    return lambda table: table.select(_TILE).take(np.unique(np.concatenate(_pairs_to_compare(table, percent))))
+
+
 def _links_in_tile(percent: int):
     def compare(table: pa.Table) -> pa.Table:
-        key, lo, hi = (table[c][0].as_py() for c in ("key", "lo", "hi"))
-        node, root, tile, n = (table[c].to_numpy() for c in ("node", "root", "tile", "n"))
-        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        left, right = np.flatnonzero(tile == lo), np.flatnonzero(tile == hi)
-        same = bands[left][:, None, :] == bands[right][None, :, :]
-        first = bands[left][np.arange(len(left))[:, None], same.argmax(axis=2)]
-        asked = (first == key) & (root[left][:, None] != root[right])
-        asked &= 100 * np.minimum(n[left][:, None], n[right]) >= percent * np.maximum(n[left][:, None], n[right])
-        i, j = np.nonzero(asked)
-        i, j = left[i], right[j]
+        node, root, n = (table[c].to_numpy() for c in ("node", "root", "n"))
+        i, j = _pairs_to_compare(table, percent)
         links: list[tuple[int, int]] = []
         if len(i):
             used = np.unique(np.r_[i, j])
@@ -237,7 +253,9 @@ def _compare_in_tiles(open_: DataFrame, reps: DataFrame, sets: DataFrame, percen
                          .otherwise(F.pmod(F.xxhash64("node"), "of_others")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("of_others") - 1 + F.when(in_main, 0).otherwise(F.col("of_main")))))
              .select("key", "node", "n", "root", "tile", F.least("tile", "other").alias("lo"), F.greatest("tile", "other").alias("hi")))
-    return (tiles.join(reps.select("node", "bands"), "node").join(sets, "node").groupBy("key", "lo", "hi")
+    tiles = tiles.join(reps.select("node", "bands"), "node").groupBy("key", "lo", "hi").applyInArrow(
+        _rows_to_compare(percent), "key long, lo int, hi int, tile int, node long, root long, n long, bands array<long>")
+    return (tiles.join(sets, "node").groupBy("key", "lo", "hi")
             .applyInArrow(_links_in_tile(percent), "a long, b long"))
 
 
@@ -250,7 +268,9 @@ def similar_components(reps: DataFrame, find_sets: Callable[[DataFrame], DataFra
     met = reps.select("node", "n", F.explode("bands").alias("key"))
     shared = scratch.keep(met.groupBy("key").count().where("count > 1").select("key", "count"), "shared")
     buckets = scratch.keep(met.join(shared, "key"), "buckets")
-    sets = find_sets(buckets.select("node").distinct())
+    met_nodes = scratch.keep(buckets.select("node").distinct(), "met")
+    reps = scratch.keep(reps.select("node", "bands").join(met_nodes, "node"), "met-bands")
+    sets = find_sets(met_nodes)
     links = roots = None
     for turn in range(3):
         known = buckets.withColumn("root", F.col("node")).withColumn("links", F.lit(0)) if roots is None else (
@@ -267,7 +287,11 @@ def similar_components(reps: DataFrame, find_sets: Callable[[DataFrame], DataFra
             pairs = (known.join(hubs, "key").where("root <> hub.root")
                      .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
                      .select("hub.node", F.col("node").alias("other")).distinct())
-            pairs = scratch.keep(pairs.select(F.col("node").alias("hub"), F.col("other").alias("node")), f"pairs{turn}")
+            common = F.array_intersect("hub_bands", "bands")
+            pairs = (pairs.select(F.col("node").alias("hub"), F.col("other").alias("node")).join(reps, "node")
+                     .join(reps.select(F.col("node").alias("hub"), F.col("bands").alias("hub_bands")), "hub")
+                     .where(F.size(common) >= SHARED).select("hub", "node"))
+            pairs = scratch.keep(pairs, f"pairs{turn}")
             found = _compare_with_hubs(pairs, sets, percent, scratch, turn)
         else:  # two classes alone in a bucket have been compared
             found = _compare_in_tiles(known.where("count > 2").join(hubs.select("key"), "key", "left_semi"), reps, sets, percent)
