@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from ..session import ship_package
-from .tables import Scratch, documents, map_batches, tokenizer_file, utf8
+from .tables import Scratch, arrow_schema, byte_slices, documents, text_or_empty, tokenizer_file
 
 SEQUENCE_LENGTH = 2048
 #: pieces that one task packs together
@@ -29,58 +32,72 @@ GROUP_PIECES = 16_384
 #: emptiest sequences in a row that the search fails to empty before it gives up
 PATIENCE = 64
 #: words whose token ids a Python worker remembers; beyond, it forgets those that the batch at hand lacks
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 2_000_000
+#: bytes of text encoded at a time; words that repeat among them are looked up once
+ENCODED_BYTES = 32_000_000
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words, as little-endian unsigned 32-bit numbers.
 
     White space leaves no trace in the ids of such tokenizers, so the ids of a text are those
     of its words.  ``divides`` tells whether that holds; otherwise whole texts are encoded.
+    Each different word is encoded once, and texts are put together inside Arrow.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.large_binary())
         probe = "It's a\tTest,  with 12 \n words ."
         self.divides = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
-        self.plain = self._encode(["Test,"])[0] == b"".join(self._encode(["test", ","]))
+        self.plain = self._encode(["Test,", "Test.##"]) == [b"".join(self._encode(["test", end])) for end in (",", ".##")]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
-    def of(self, texts: list[bytes]) -> list[bytes]:
+    def of(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text."""
         if not self.divides:
-            return self._encode([text.decode() for text in texts])
-        words = [text.split() for text in texts]
-        used = set().union(*words)
-        new = used.difference(self)
-        if len(self) + len(new) > MAX_REMEMBERED:
-            common = {word: self[word] for word in used.difference(new)}
-            self.clear()
-            self.update(common)
-        parts = {word: self._parts(word) for word in new}
-        missing = list(set().union(*parts.values()).difference(self))
-        for start in range(0, len(missing), 10_000):
-            part = missing[start:start + 10_000]
-            self.update(zip(part, self._encode([word.decode() for word in part]), strict=True))
-        self.update({word: b"".join(map(self.__getitem__, own)) for word, own in parts.items()})
-        return [b"".join(map(self.__getitem__, text)) for text in words]
-
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """A word in lower case and the comma or full stop after it, if case leaves no trace either.
-
-        Fewer different words are left to encode.  Markers of special tokens stay as they are.
-        """
-        if not self.plain or b"<|" in word:
-            return (word,)
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            return word[:-1].lower(), word[-1:]
-        return (word.lower(),)
+            yield from (self._encode([text.as_py()])[0] for text in texts)
+            return
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = self._of_words(words.dictionary).take(words.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            yield bytes(data[start:end])
+
+    def _of_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        if not self.plain:
+            return self._remembered(words)
+        # words of letters share their ids whatever their case and the marks after them
+        found = pc.extract_regex(words, pattern=r"^(?P<letters>\pL+)(?P<marks>[^\pL\pM\pN'<]*)$")
+        letters, marks = found.flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(letters), words), marks.fill_null("")]).dictionary_encode()
+        ids = self._remembered(parts.dictionary)
+        return pc.binary_join_element_wise(ids.take(parts.indices[:len(words)]), ids.take(parts.indices[len(words):]),
+                                           pa.scalar(b"", pa.large_binary()))
+
+    def _remembered(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        places = pc.index_in(words, value_set=self.words)
+        if places.null_count:
+            new = words.filter(places.is_null())
+            if len(self.words) + len(new) > MAX_REMEMBERED:
+                used = places.drop_null()
+                self.words, self.ids = self.words.take(used), self.ids.take(used)
+            encoded = [pa.array(self._encode(new.slice(start, 10_000).to_pylist()), pa.large_binary())
+                       for start in range(0, len(new), 10_000)]
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, *encoded])
+            places = pc.index_in(words, value_set=self.words)
+        return self.ids.take(places)
 
 
 @lru_cache(1)
@@ -99,22 +116,26 @@ def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENG
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batch: dict[str, list]) -> dict[str, list]:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out: dict[str, list] = {name: [] for name in names}
-        for doc_id, ids in zip(batch["doc_id"], word_ids(tokenizer).of(batch["text"]), strict=True):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), word_ids(tokenizer).of(batch["text"]), strict=True):
             ids += end
             for piece, start in enumerate(range(0, len(ids), 4 * length)):
                 part = ids[start:start + 4 * length]
                 row = (doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part), part)
                 for name, value in zip(names, row, strict=False):
                     out[name].append(value)
-        return out
+        return pa.RecordBatch.from_pydict(out, schema=arrow)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cut(part) for batch in batches for part in byte_slices(batch, ENCODED_BYTES))
+
+    ship_package(docs.sparkSession)
     id_type = "long" if dict(docs.dtypes)["doc_id"] == "bigint" else "string"
-    return map_batches(docs.select("doc_id", utf8().alias("text")), cut,
-                       f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-                       + ", ids binary" * with_ids)
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    arrow = arrow_schema(schema)
+    names = arrow.names
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
 
 
 def best_fit(lengths: np.ndarray, room: int) -> np.ndarray:

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def test_packing_keeps_every_token(docs, rows):
     assert len(sequences) <= 1.1 * sum(row.length for row in packed) / 256 + 1
 
 
+def test_word_ids_equal_the_library():
+    """Case, marks, accents and markers of special tokens, all made up for the test."""
+    texts = ["", "  ", "Ünïcode É, x", "<|ENDOFTEXT|> a<|endoftext|>, B", "It's DON'T. 12.5, e\u0301A\u0301, \u0130x. \u03a3\u03a3. \u03a3",
+             "a\xa0b,\u2003C.", "x\u200d,y ...\x1cA,\x85b", "A,\u0338 B.\u0301", "q,<|endoftext|>Z", "\u212aK. \ufb01X,² aª!", "WORD### word***"]
+    ids = packing.WordIds(WORD_BPE)
+    for part in (texts[:4], texts[4:], texts * 2):
+        got = [np.frombuffer(one, "<u4").tolist() for one in ids.of(pa.array(part))]
+        assert got == [e.ids for e in ids.tokenizer.encode_batch(part, add_special_tokens=False)]
+
+
 def test_local_search_frees_bins():
     lengths = np.random.default_rng(1).integers(300, 1100, 2000)
     first = packing.best_fit(lengths, 2048)
