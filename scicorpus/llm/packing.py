@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,6 @@ from .tables import Scratch, arrow_schema, byte_slices, documents, text_or_empty
 SEQUENCE_LENGTH = 2048
 #: pieces that one task packs together
 GROUP_PIECES = 16_384
-#: emptiest sequences in a row that the search fails to empty before it gives up
-PATIENCE = 64
 #: words whose token ids a Python worker remembers; beyond, it forgets those that the batch at hand lacks
 MAX_REMEMBERED = 2_000_000
 #: bytes of text encoded at a time; words that repeat among them are looked up once
@@ -165,12 +164,12 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, room: int) -> np.ndarray
 
     From the emptiest bin on, each of its pieces moves to the fullest bin it fits in, or it (or
     two of them) changes places with a shorter piece elsewhere.  Each step increases the sum of
-    squared fills, so the search ends.
+    squared fills, so the search ends: when no exchange is left in any bin, or when no smaller
+    number of bins could hold the pieces.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // room)
-    n_bins, failures = int((fill > 0).sum()), 0
     members = pd.Series(np.arange(len(bins))).groupby(bins).indices
     content = {b: set(m.tolist()) for b, m in members.items()}
 
@@ -202,20 +201,25 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, room: int) -> np.ndarray
         shift(back, target, source)
         return True
 
-    for source in np.argsort(fill, kind="stable"):
-        source = int(source)
-        if n_bins <= least or failures >= PATIENCE:
-            break
-        improved = fill[source] > 0
-        while improved and content[source]:
-            own = sorted(content[source], key=lambda i: (-lengths[i], i))
-            pairs = list(zip(own, own[1:], strict=False))
-            improved = any(exchange(source, given) for given in [*((i,) for i in own), *pairs])
-        if not content.get(source):
-            n_bins -= 1
-            failures = 0
-        else:
-            failures += 1
+    def exchanges(source: int) -> Iterable[tuple[int, ...]]:
+        """Single pieces of a bin, longest first, then two at a time; one choice of each total length."""
+        alike: dict[int, list[int]] = {}
+        for piece in sorted(content[source]):
+            alike.setdefault(int(lengths[piece]), []).append(piece)
+        own = [piece for size in sorted(alike, reverse=True) for piece in alike[size][:2]]
+        choices: dict[int, tuple[int, ...]] = {}
+        for given in chain(combinations(own, 1), combinations(own, 2)):
+            choices.setdefault(sum(int(lengths[piece]) for piece in given), given)
+        return choices.values()
+
+    changed = True
+    while changed:
+        changed = False
+        for source in np.argsort(fill, kind="stable").tolist():
+            if np.count_nonzero(fill) <= least:
+                return bins
+            while 0 < fill[source] < room and any(exchange(source, given) for given in exchanges(source)):
+                changed = True
     return bins
 
 

@@ -106,12 +106,42 @@ def test_word_ids_equal_the_library():
         assert got == [e.ids for e in ids.tokenizer.encode_batch(part, add_special_tokens=False)]
 
 
+def fewest_bins(lengths, room):
+    """Tries every way to put the pieces into bins."""
+    best = len(lengths)
+
+    def place(i, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if i == len(lengths):
+            best = len(fills)
+            return
+        for k in range(len(fills)):
+            if fills[k] + lengths[i] <= room:
+                place(i + 1, [*fills[:k], fills[k] + lengths[i], *fills[k + 1:]])
+        place(i + 1, [*fills, lengths[i]])
+
+    place(0, [])
+    return best
+
+
 def test_local_search_frees_bins():
     lengths = np.random.default_rng(1).integers(300, 1100, 2000)
     first = packing.best_fit(lengths, 2048)
     better = packing.local_search(lengths, first, 2048)
     assert np.bincount(better, lengths).max() <= 2048
-    assert len(np.unique(better)) < len(np.unique(first))
+    assert len(np.unique(better)) < len(np.unique(first)) - 8
+
+
+def test_small_groups_are_packed_nearly_as_well_as_possible():
+    r, extra = np.random.default_rng(3), 0
+    for _ in range(60):
+        lengths = r.integers(10, 60, 9)
+        packed = packing.local_search(lengths, packing.best_fit(lengths, 100), 100)
+        assert np.bincount(packed, lengths).max() <= 100
+        extra += len(np.unique(packed)) - fewest_bins(lengths.tolist(), 100)
+    assert 0 <= extra <= 2
 
 
 def test_simhash_components_equal_all_pairs(spark, docs, rows):
