@@ -103,7 +103,7 @@ def beta_prior(n: float, nn: float, hosts: int, failures: float, kk: float) -> t
     """
     mean = (failures + 0.5) / (n + 1)  # never exactly 0 or 1
     between = kk - failures * failures / n  # weighted spread of the hosts' rates
-    spread = (between - (hosts - 1) * mean * (1 - mean)) / max(n - nn / n, 1e-9)
+    spread = (between - (hosts - 1) * mean * (1 - mean)) / max(n - nn / n - (hosts - 1), 1e-9)
     share = min(max(spread / (mean * (1 - mean)), 1e-4), 0.5)  # 1 / (a + b + 1)
     strength = 1 / share - 1
     return mean * strength, (1 - mean) * strength

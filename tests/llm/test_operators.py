@@ -254,6 +254,14 @@ def test_rules_count_and_reject_bad_hosts(spark):
     assert all(got[i].kept for i, *_ in good)
 
 
+def test_prior_is_recovered_from_many_small_hosts():
+    r = np.random.default_rng(7)
+    n = r.integers(1, 6, 40_000)
+    k = r.binomial(n, r.beta(2, 6, len(n)))
+    a, b = host_rules.beta_prior(n.sum(), (n * n).sum(), len(n), k.sum(), (k * k / n).sum())
+    assert abs(a - 2) < 0.3 and abs(b - 6) < 0.9
+
+
 def test_toxic_words_are_found_in_new_texts(spark):
     r = random.Random(4)
     texts = [" ".join(r.choice(["stone", "river", "cloud", "garden", "window"]) + str(r.randint(0, 10**6)) for _ in range(100)) for _ in range(300)]
