@@ -11,6 +11,8 @@ are streamed member by member inside tasks without unpacking to disk.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,17 +150,21 @@ def read_tar_archives(spark: SparkSession, paths: list[str], batch_rows: int = 2
 
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Loose XML files below ``folder`` as (member, xml), each file read whole.
+    """Loose XML files below ``folder`` as (member, status, xml), one row per file.
 
-    ``member`` is the path relative to ``folder``.  Spark's text source skips zero-byte
-    files, so an empty file reads as absent (a manifest lookup reports it missing).
-    Text is decoded as UTF-8; CR LF and lone CR become LF as in ``decoded_text``.
+    ``member`` is the path relative to ``folder``; status and text are those of ``decode_members``.
+    Spark's sources skip files without bytes, so the files found are joined to their contents.
     """
     base = folder.rstrip("/")
-    raw = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    member = F.regexp_replace(path, r"^.*?" + _escape_regex(base.split("://")[-1]) + "/", "")
-    return raw.select(member.alias("member"), F.regexp_replace(F.col("value"), "\r\n?", "\n").alias("xml"))
+    contents = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(base)
+    listing = spark.createDataFrame([(unquote(path),) for path in contents.inputFiles()], "path string")
+    # the listing writes file:///a where the scan writes file:/a
+    listing, contents = (df.withColumn("path", F.regexp_replace("path", "^([^:/]+):/+", "$1:/")) for df in (listing, contents))
+    content = F.coalesce("content", F.lit(b""))
+    status = decode_status(content)
+    member = F.regexp_replace("path", r"^.*?" + _escape_regex(base.split("://")[-1].lstrip("/")) + "/", "")
+    return (listing.join(contents.select("path", "content"), "path", "left")
+            .select(member.alias("member"), status.alias("status"), F.when(status == "ok", decoded_text(content)).alias("xml")))
 
 
 def _escape_regex(text: str) -> str:
