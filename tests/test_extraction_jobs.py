@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from scicorpus.functions import xml
 from scicorpus.operators.alignment import compare_words
 from scicorpus.plans import build
+from scicorpus.plans.common import JobRun
 
 ARTICLE = "<article><front><article-meta><abstract>{}</abstract></article-meta></front><body>{}</body></article>"
 NESTED = "<p>Seen <b>in <xref>1</xref> early</b> and later work (<xref>1</xref>).</p>"
@@ -60,3 +63,20 @@ def test_words_are_lost_moved_or_added(spark, folder):
     assert rows["m1.xml"] == (2, 1, 1, 0, 0)  # the title is lost
     assert rows["m3.xml"] == (3, 3, 0, 1, 0)  # an inline tag moves a word
     assert rows["m2.xml"] == (2, 1, 2, 0, 1)  # a line break joins two words
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+
+    @F.pandas_udf("long")
+    def rows_at_once(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    run = JobRun(spark, "small_batches")
+    texts = spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+    sizes = run.finish(texts.select(rows_at_once("text").alias("rows")))
+    assert sizes.count() == 1000
+    assert sizes.agg(F.max("rows")).first()[0] <= 250
+    # the caller's session is as it was
+    assert spark.conf.get(limit, None) == before
