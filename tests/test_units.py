@@ -402,3 +402,53 @@ def test_ordered_scan_keeps_what_the_sequential_rule_keeps():
     bank = PrefixBank(texts)
     assert D.scan_in_order(bank).tolist() == dropped
     assert bank.completed < len(texts) * (len(texts) - 1) / 2 / 4  # of all pairs, few are compared to the end
+
+
+def _openings(count: int, seed: int) -> list[str]:
+    """Made-up openings: random words, and a copy with some characters changed for every tenth."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 11))) for _ in range(300)]
+    texts = []
+    for i in range(count):
+        text = " ".join(rng.choice(words) for _ in range(40))[:rng.choice([128, 128, 128, 90, 30])]
+        if i % 10 == 9:
+            near = list(texts[rng.randrange(len(texts))])
+            for _ in range(rng.randint(1, 50)):
+                near[rng.randrange(len(near))] = rng.choice("xyz")
+            text = "".join(near[rng.randint(0, 9):])
+        texts.append(text)
+    return texts
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_pairs_ruled_out_by_common_characters_never_match(threshold):
+    texts = _openings(700, 3)
+    bank = PrefixBank(texts)
+    a, b = np.triu_indices(bank.size, 1)
+    similarity = 1.0 - bank.distances(a, b) / np.maximum(bank.lengths[a], bank.lengths[b])
+    expected = set(zip(a[similarity >= threshold].tolist(), b[similarity >= threshold].tolist()))
+    everyone = np.arange(bank.size)
+    found = [pair for left, right, *_ in D._matches(bank, everyone, everyone, threshold, once=True)
+             for pair in zip(left.tolist(), right.tolist())]
+    assert len(found) == len(expected) > 20
+    assert set(found) == expected
+
+
+def test_few_distances_are_computed_for_unrelated_openings():
+    class CountingBank(PrefixBank):
+        asked = 0
+
+        def distances(self, a, b, most=None):
+            self.asked += len(a)
+            return super().distances(a, b, most)
+
+    bank = CountingBank(_openings(1500, 4))
+    D.scan_in_order(bank)
+    assert bank.asked < bank.size * (bank.size - 1) / 2 / 4
+
+
+def test_comparisons_are_dealt_over_tasks_by_number(spark):
+    rows = [("b", False, text, i) for i, text in enumerate(_openings(40, 5))]
+    reps = spark.createDataFrame(rows, "_b string, _null boolean, _p string, _first long")
+    edges = D.representative_edges(reps, tile_rows=10)  # 4 tiles, so 10 pairs of tiles
+    assert edges.rdd.getNumPartitions() >= 10
