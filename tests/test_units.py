@@ -12,7 +12,7 @@ import brute
 from conftest import spark_rows
 from scicorpus.functions import text as T
 from scicorpus.functions.jsonl import classify_line, encode_text_line
-from scicorpus.functions.levenshtein import PrefixBank, levenshtein
+from scicorpus.functions.levenshtein import CommonCharacters, PrefixBank, levenshtein
 from scicorpus.operators import dedup as D
 from scicorpus.operators import extraction as X
 from scicorpus.operators.ordering import dense_rank_within, next_fit_shards, next_fit_shards_from
@@ -452,3 +452,18 @@ def test_comparisons_are_dealt_over_tasks_by_number(spark):
     reps = spark.createDataFrame(rows, "_b string, _null boolean, _p string, _first long")
     edges = D.representative_edges(reps, tile_rows=10)  # 4 tiles, so 10 pairs of tiles
     assert edges.rdd.getNumPartitions() >= 10
+
+
+def test_halves_bound_the_distance_from_below_and_rule_out_unrelated_openings():
+    texts = _openings(300, 6)
+    texts += [text[:k] + text[k + 7:] for text in texts[:40] for k in (0, 30, 61)]
+    texts += [text[:n] for n, text in enumerate(texts[:127], 1)]
+    bank = PrefixBank(texts)
+    common = CommonCharacters(bank, np.arange(bank.size))
+    least = np.array([common.least_distances(i) for i in range(bank.size)])
+    a, b = np.indices(least.shape).reshape(2, -1)
+    distance = bank.distances(a, b).reshape(least.shape)
+    assert (least <= distance).all()
+    long = bank.lengths == 128
+    unrelated = (distance > 64) & long[:, None] & long
+    assert (least[unrelated] > 64).mean() > 0.95
