@@ -467,3 +467,30 @@ def test_halves_bound_the_distance_from_below_and_rule_out_unrelated_openings():
     long = bank.lengths == 128
     unrelated = (distance > 64) & long[:, None] & long
     assert (least[unrelated] > 64).mean() > 0.95
+
+
+def test_openings_of_one_tile_are_compared_once(monkeypatch):
+    compared = []
+
+    class Counting(CommonCharacters):
+        def least_distances(self, string):
+            compared.append(len(self.lengths))
+            return super().least_distances(string)
+
+    monkeypatch.setattr(D, "CommonCharacters", Counting)
+    monkeypatch.setattr(D, "COUNT_SLICE", 512)
+    bank = PrefixBank(_openings(1024, 5))
+    everyone = np.arange(bank.size)
+    found = [pair for left, right, *_ in D._matches(bank, everyone, everyone, 0.5, once=True)
+             for pair in zip(left.tolist(), right.tolist())]
+    a, b = np.triu_indices(bank.size, 1)
+    near = 1.0 - bank.distances(a, b) / np.maximum(bank.lengths[a], bank.lengths[b]) >= 0.5
+    assert sorted(found) == list(zip(a[near].tolist(), b[near].tolist()))
+    assert sum(compared) < 0.7 * bank.size ** 2
+
+
+def test_strings_that_end_in_nul_characters_keep_them():
+    strings = ["ab", "ab\0", "ab\0\0", "\0", "", "é\U0001f600\0b"]
+    bank = PrefixBank(strings)
+    a, b = np.indices((len(strings),) * 2).reshape(2, -1)
+    assert bank.distances(a, b).tolist() == [levenshtein(strings[i], strings[j]) for i, j in zip(a, b)]
